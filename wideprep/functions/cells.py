@@ -24,6 +24,11 @@ OTHER = "other"
 
 NUMERIC_FAMILIES = (INTEGRAL, FRACTIONAL, DECIMAL)
 
+# Text that trims to a decimal number equal to zero: '0', '-0', ' 0.00 ',
+# '.0', '0e5'. Matching it is cheaper than parsing every text cell, and an
+# anchored pattern rejects long free text at its first character.
+ZERO_TEXT = r"^\s*[+-]?(0+\.?0*|\.0+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def family(data_type: T.DataType) -> str:
     """The family of a Spark type: how it is compared, counted and printed."""
@@ -84,7 +89,7 @@ def is_zero(c: Column, data_type: T.DataType) -> Column:
     elif fam == BOOLEAN:
         test = ~c
     elif fam == STRING:
-        test = F.trim(c).try_cast("double") == 0.0
+        test = c.rlike(ZERO_TEXT)
     else:
         return F.lit(False)
     return F.coalesce(test, F.lit(False))

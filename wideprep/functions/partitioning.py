@@ -1,0 +1,23 @@
+"""Spreading row-heavy work over the cluster.
+
+A Parquet file is split only at row-group boundaries, so a small table
+written as one row group is read by one task. The long-form operators do
+heavy per-row work (one struct per cell), so for such inputs the rows are
+spread round-robin over the default parallelism first. A large table already
+has at least that many splits, and then nothing is added to the plan.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` itself when it has at least as many partitions as the default
+    parallelism, else ``df`` repartitioned round-robin to that many."""
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

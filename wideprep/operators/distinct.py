@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from wideprep.functions import cells
 from wideprep.functions.cells import col
+from wideprep.functions.partitioning import spread
 from wideprep.operators import profile as P
 
 # HLL++ relative standard deviation for the candidate screen; 0.01 gives
@@ -53,7 +54,7 @@ def _hash(c: Column, data_type) -> Column:
 def _hash_long_form(df: DataFrame, columns: Sequence[str] | None) -> tuple[list[P.ColumnInfo], DataFrame]:
     infos = P.column_infos(df, columns)
     entries = [_hash(col(i.name), i.data_type) for i in infos]
-    return infos, df.select(F.posexplode(F.array(*entries)).alias("pos", "h"))
+    return infos, spread(df).select(F.posexplode(F.array(*entries)).alias("pos", "h"))
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
@@ -107,7 +108,7 @@ def value_counts(df: DataFrame, columns: Sequence[str], positions: Sequence[int]
         F.struct(F.lit(i.position).alias("pos"), F.lit(i.name).alias("column_name"), cells.as_double(col(i.name), i.data_type).alias("value"))
         for i in chosen
     ]
-    long_form = df.select(F.inline(F.array(*entries))).filter(F.col("value").isNotNull())
+    long_form = spread(df).select(F.inline(F.array(*entries))).filter(F.col("value").isNotNull())
     return long_form.groupBy("pos", "column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wideprep.functions import cells
 from wideprep.functions.cells import col
+from wideprep.functions.partitioning import spread
 from wideprep.operators import distinct as D
 from wideprep.operators import profile as P
 
@@ -31,7 +32,7 @@ def training_ranges(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     entries = [
         F.struct(F.lit(i.position).alias("pos"), _finite_or_null(col(i.name), i.data_type).alias("v")) for i in infos
     ]
-    agg = train.select(F.inline(F.array(*entries))).groupBy("pos").agg(
+    agg = spread(train).select(F.inline(F.array(*entries))).groupBy("pos").agg(
         F.min("v").alias("train_min"), F.max("v").alias("train_max")
     )
     positions = train.sparkSession.range(len(infos)).select(F.col("id").cast("int").alias("pos"))
@@ -62,7 +63,7 @@ def scoring_range_drift(train: DataFrame, score: DataFrame, columns: Sequence[st
                 F.coalesce(v > hi_c, F.lit(False)).alias("above"),
             )
         )
-    agg = score.select(F.inline(F.array(*entries))).groupBy("pos").agg(
+    agg = spread(score).select(F.inline(F.array(*entries))).groupBy("pos").agg(
         F.count_if("scored").alias("scored_rows"),
         F.count_if("below").alias("below_count"),
         F.count_if("above").alias("above_count"),

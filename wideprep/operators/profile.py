@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from wideprep.functions import cells
 from wideprep.functions.cells import col
+from wideprep.functions.partitioning import spread
 
 PROFILE_COLUMNS = [
     "position",
@@ -154,7 +155,7 @@ def column_partials(
     )
     group_names = [f"_g{i}" for i in range(len(group_by))]
     keyed = [g.alias(n) for g, n in zip(group_by, group_names)]
-    long_form = df.select(*keyed, F.posexplode(F.array(*entries)).alias("pos", "cell"))
+    long_form = spread(df).select(*keyed, F.posexplode(F.array(*entries)).alias("pos", "cell"))
     return long_form.groupBy(*group_names, "pos").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("cell.nul")).alias("null_count"),

@@ -54,10 +54,17 @@ def explore(
 
 
 def explore_csv(
-    spark: SparkSession, path: str, label: str = "y", sep: str = ",", header: bool = True
+    spark: SparkSession,
+    path: str,
+    staging: str,
+    label: str = "y",
+    sep: str = ",",
+    header: bool = True,
 ) -> Exploration:
     """The exploration job over a folder of CSV exports with a header and
-    inferred types; repeated header lines and blank lines are skipped."""
+    inferred types; repeated header lines and blank lines are skipped. The
+    parsed table is written once to ``staging`` (Parquet) so the profile's
+    passes read columns instead of parsing text again."""
     parsed = CSV.csv_scan(spark, path, sep=sep, header=header)
-    table = parsed.table.drop("file_path")
+    table = CSV.materialize(parsed.table.drop("file_path"), staging)
     return explore(table, label)

@@ -239,3 +239,23 @@ def preprocess_one_hot(
     if stages_name is not None:
         save_prepared(stages, stages_name)
     return Prepared(points, set_aside, stages, written)
+
+
+def preprocess_csv(
+    spark,
+    path: str,
+    staging: str,
+    label: str = "y",
+    key: str | None = None,
+    min_fields: int | None = None,
+    sep: str = ",",
+    **options,
+) -> Prepared:
+    """:func:`preprocess` over a folder of CSV exports: lines with fewer than
+    ``min_fields`` fields are set aside, the typed table is written once to
+    ``staging`` and the fits read it from there."""
+    from wideprep.sources import csv as CSV
+
+    parsed = CSV.csv_scan(spark, path, sep=sep, min_fields=min_fields)
+    table = CSV.materialize(parsed.table.drop("file_path"), staging)
+    return preprocess(table, label, key, **options)

@@ -195,3 +195,12 @@ def csv_scan(
     honoured. Repeated header lines and blank lines are skipped."""
     lines = read_text(spark, path, with_file=True)
     return parse_lines(lines, "value", sep, header, schema=schema, min_fields=min_fields, carry=["file_path"])
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write a parsed table as Parquet at ``path`` (replacing it) and read it
+    back. Later passes - type checks, fits, profiles - then read columnar
+    data instead of re-parsing text, and the plan no longer carries the
+    parsing expressions (whose constraints grow with every later filter)."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
