@@ -41,15 +41,28 @@ def save(df: DataFrame, path: str, fmt: str, header: bool = True) -> str:
     return out
 
 
+def libsvm_lines(df: DataFrame, label: str = "label", features: str = "features") -> DataFrame:
+    """One ``value`` line per row: the label, then ``index:value`` for each
+    non-zero entry in ascending index, indices from 1. Built from array
+    functions in the JVM; dense and sparse vectors give the same line."""
+    from pyspark.ml.functions import vector_to_array
+
+    values = vector_to_array(F.col(features), "float64")
+    entries = F.filter(
+        F.transform(values, lambda x, i: F.struct((i + 1).alias("i"), x.alias("x"))), lambda e: e["x"] != 0.0
+    )
+    items = F.transform(entries, lambda e: F.concat(e["i"].cast("string"), F.lit(":"), e["x"].cast("string")))
+    line = F.concat_ws(" ", F.col(label).cast("double").cast("string"), F.array_join(items, " "))
+    return df.select(line.alias("value"))
+
+
 def write_libsvm(df: DataFrame, folder: str, label: str = "label", features: str = "features") -> None:
     """LIBSVM text: the label, then ``index:value`` for each non-zero entry in
-    ascending index, indices from 1."""
+    ascending index, indices from 1; zeros are never written."""
     fields = {f.name: f.dataType for f in df.schema.fields}
     if not isinstance(fields.get(features), VectorUDT):
         raise ValueError(f"{features!r} must be a vector column")
-    df.select(F.col(label).cast("double").alias("label"), F.col(features).alias("features")).write.mode(
-        "overwrite"
-    ).format("libsvm").save(folder)
+    libsvm_lines(df, label, features).write.mode("overwrite").text(folder)
 
 
 def read_libsvm(spark: SparkSession, folder: str, num_features: int) -> DataFrame:
