@@ -121,7 +121,7 @@ def null_free_columns(df: DataFrame, columns: Sequence[str] | None = None) -> li
     """Names of the columns without a null, in table order, from one long-form
     aggregate; only one row per column reaches the driver."""
     infos = P.column_infos(df, columns)
-    partials = P.column_partials(df, columns).filter(F.col("pos") < len(infos))
+    partials = P.null_partials(df, columns)
     with_nulls = {r["pos"] for r in partials.filter(F.col("null_count") > 0).select("pos").collect()}
     return [i.name for i in infos if i.position not in with_nulls]
 

@@ -156,7 +156,7 @@ class AssemblerEstimator(Estimator, DefaultParamsReadable, DefaultParamsWritable
         exclude = list(self.getOrDefault(self.excludeCols))
         inputs = list(self.getOrDefault(self.inputCols)) or feature_columns(dataset, label, exclude)
         if not inputs:
-            raise ValueError("no feature column to assemble")
+            raise ValueError("no feature column to assemble: none is numeric, or all were dropped for holding nulls")
         return AssemblerModel(
             inputCols=inputs,
             outputCol=self.getOrDefault(self.outputCol),
@@ -197,9 +197,17 @@ def _in_place(df: DataFrame, fitted: PipelineModel, features: str) -> DataFrame:
     return fitted.transform(df).select(*[col(c) for c in df.columns])
 
 
+def require_rows(df: DataFrame, what: str) -> None:
+    """Raise a clear error when ``df`` has no row to learn ``what`` from."""
+    if df.isEmpty():
+        raise ValueError(f"no usable rows to learn {what} from (every row has a null or NaN feature?)")
+
+
 def scale_features(df: DataFrame, features: str = "features") -> DataFrame:
     """Min-max scales every slot of ``features`` in place, keeping the other
-    columns and their order."""
+    columns and their order. A table without rows stays empty."""
+    if df.isEmpty():
+        return df
     fitted = Pipeline(stages=scaler_stages(features)).fit(df)
     return _in_place(df, fitted, features)
 

@@ -167,6 +167,19 @@ def column_partials(
     )
 
 
+def null_partials(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``(pos, null_count)`` per column from a long form holding only null
+    flags: the cheapest pass that decides which columns hold nulls."""
+    infos = column_infos(df, columns)
+    flags = F.array(*[col(i.name).isNull() for i in infos])
+    return (
+        spread(df)
+        .select(F.posexplode(flags).alias("pos", "nul"))
+        .groupBy("pos")
+        .agg(F.count_if("nul").alias("null_count"))
+    )
+
+
 def text_extremes(
     df: DataFrame, columns: Sequence[str] | None = None, group_by: Sequence[Column] = ()
 ) -> DataFrame | None:

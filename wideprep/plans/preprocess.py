@@ -89,6 +89,7 @@ def fit_stages(
     assembled = vector.transform(df)
     if drop_unlabeled and label in assembled.columns:
         assembled = assembled.filter(col(label).isNotNull())
+    V.require_rows(assembled, "category maps and ranges")
     features = feature_pipeline(max_categories, scale, handle_invalid).fit(assembled)
     return PreparedStages(vector, features)
 

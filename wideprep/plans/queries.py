@@ -261,7 +261,9 @@ def scaler_stage(spark: SparkSession, folder: str) -> DataFrame:
     from pyspark.ml import Pipeline, PipelineModel
 
     assembler = V.AssemblerEstimator(labelCol=LABEL, excludeCols=[KEY]).fit(_samples(spark, folder))
-    fitted = Pipeline(stages=V.scaler_stages()).fit(assembler.transform(_samples(spark, folder)))
+    assembled = assembler.transform(_samples(spark, folder))
+    V.require_rows(assembled, "feature ranges")
+    fitted = Pipeline(stages=V.scaler_stages()).fit(assembled)
     path = W.output_path(spark, "stages", "scaler")
     fitted.write().overwrite().save(path)
     scored = PipelineModel.load(path).transform(assembler.transform(_unlabeled(spark, folder)))
@@ -346,6 +348,14 @@ def _prepare_samples(spark: SparkSession, folder: str) -> PP.Prepared:
     )
 
 
+def _fit_samples_stages(spark: SparkSession, folder: str, name: str) -> PP.PreparedStages:
+    """The stages of :func:`preprocess_samples`, fitted on samples and saved
+    under ``name`` (no LIBSVM output)."""
+    stages = PP.fit_stages(_samples(spark, folder), LABEL, [KEY], True, True, MAX_CATEGORIES)
+    PP.save_prepared(stages, name)
+    return stages
+
+
 def preprocess_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Samples prepared for learning and written as LIBSVM."""
     return _arrays(_prepare_samples(spark, folder).points, "features")
@@ -381,8 +391,9 @@ def json_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_saved_stages(spark: SparkSession, folder: str) -> DataFrame:
     """Stages fitted on samples, saved, reloaded, applied to scoring rows."""
-    prepared = _prepare_samples(spark, folder)
-    loaded = PP.load_prepared(W.output_path(spark, "stages", "preprocess-samples"))
+    name = W.output_path(spark, "stages", "scoring")
+    _fit_samples_stages(spark, folder, name)
+    loaded = PP.load_prepared(name)
     scored, _ = PP.score(loaded, _unlabeled(spark, folder), KEY)
     return _arrays(scored, "features")
 
@@ -399,9 +410,13 @@ def unseen_categories(spark: SparkSession, folder: str) -> DataFrame:
     return DR.unseen_categories(train, _unlabeled(spark, folder), measured_columns(train), MAX_CATEGORIES)
 
 
+def _prepared_points(spark: SparkSession, folder: str) -> PP.Prepared:
+    return PP.preprocess(_samples(spark, folder), LABEL, KEY, True, True, MAX_CATEGORIES)
+
+
 def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Classifier trained on even keys of prepared samples, held-out accuracy."""
-    prepared = _prepare_samples(spark, folder)
+    prepared = _prepared_points(spark, folder)
     result = K.train_and_evaluate(prepared, KEY, W.output_path(spark, "models", "samples"))
     return result.report
 
@@ -409,7 +424,7 @@ def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def classify_new_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Scoring rows labelled by a model trained on samples through the saved
     stages."""
-    prepared = _prepare_samples(spark, folder)
+    prepared = _prepared_points(spark, folder)
     path = W.output_path(spark, "models", "samples")
     K.train_and_evaluate(prepared, KEY, path)
     return K.classify(path, _unlabeled(spark, folder), KEY)
