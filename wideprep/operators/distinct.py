@@ -104,12 +104,12 @@ def value_counts(df: DataFrame, columns: Sequence[str], positions: Sequence[int]
     chosen = [infos[p] for p in positions] if positions is not None else infos
     if not chosen:
         return df.sparkSession.createDataFrame([], "pos int, column_name string, value double, row_count bigint")
-    entries = [
-        F.struct(F.lit(i.position).alias("pos"), F.lit(i.name).alias("column_name"), cells.as_double(col(i.name), i.data_type).alias("value"))
-        for i in chosen
-    ]
-    long_form = spread(df).select(F.inline(F.array(*entries))).filter(F.col("value").isNotNull())
-    return long_form.groupBy("pos", "column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
+    values = F.array(*[cells.as_double(col(i.name), i.data_type) for i in chosen])
+    long_form = spread(df).select(F.posexplode(values).alias("slot", "value")).filter(F.col("value").isNotNull())
+    counts = long_form.groupBy("slot", "value").agg(F.count(F.lit(1)).alias("row_count"))
+    pos = F.element_at(F.array(*[F.lit(i.position) for i in chosen]), F.col("slot") + 1)
+    name = F.element_at(F.array(*[F.lit(i.name) for i in chosen]), F.col("slot") + 1)
+    return counts.select(pos.alias("pos"), name.alias("column_name"), "value", "row_count")
 
 
 def low_cardinality_values(df: DataFrame, columns: Sequence[str], k: int) -> DataFrame:

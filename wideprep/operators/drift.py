@@ -25,18 +25,27 @@ def _finite_or_null(c, data_type):
     return F.when(~F.isnan(v), v)
 
 
+def _values_long_form(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(pos, v)``: each feature cell as a double, NaN as null. Only a flat
+    array is built per row, so the generated code stays small."""
+    infos = P.column_infos(df, columns)
+    values = F.array(*[_finite_or_null(col(i.name), i.data_type) for i in infos])
+    return spread(df).select(F.posexplode(values).alias("pos", "v"))
+
+
+def _by_position(values: Sequence, pos: str = "pos"):
+    return F.element_at(F.array(*[F.lit(v).cast("double") if not isinstance(v, str) else F.lit(v) for v in values]), F.col(pos) + 1)
+
+
 def training_ranges(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(pos, column_name, train_min, train_max)`` ignoring nulls and NaN,
     from one long-form aggregate."""
     infos = P.column_infos(train, columns)
-    entries = [
-        F.struct(F.lit(i.position).alias("pos"), _finite_or_null(col(i.name), i.data_type).alias("v")) for i in infos
-    ]
-    agg = spread(train).select(F.inline(F.array(*entries))).groupBy("pos").agg(
+    agg = _values_long_form(train, columns).groupBy("pos").agg(
         F.min("v").alias("train_min"), F.max("v").alias("train_max")
     )
     positions = train.sparkSession.range(len(infos)).select(F.col("id").cast("int").alias("pos"))
-    name = F.element_at(F.array(*[F.lit(i.name) for i in infos]), F.col("pos") + 1)
+    name = _by_position([i.name for i in infos])
     return positions.join(F.broadcast(agg), "pos", "left").select("pos", name.alias("column_name"), "train_min", "train_max")
 
 
@@ -45,35 +54,21 @@ def scoring_range_drift(train: DataFrame, score: DataFrame, columns: Sequence[st
     rows with a non-null, non-NaN value), below_count and above_count.
 
     The fitted ranges (one pair per column) are read to the driver and
-    inlined as literals, so the scoring pass needs no join.
+    looked up by position from literal arrays, so the scoring pass needs no
+    join and no per-column expression.
     """
     ranges = {r["pos"]: (r["train_min"], r["train_max"]) for r in training_ranges(train, columns).collect()}
     infos = P.column_infos(score, columns)
-    entries = []
-    for i in infos:
-        lo, hi = ranges[i.position]
-        v = _finite_or_null(col(i.name), i.data_type)
-        lo_c = F.lit(lo).cast("double")
-        hi_c = F.lit(hi).cast("double")
-        entries.append(
-            F.struct(
-                F.lit(i.position).alias("pos"),
-                v.isNotNull().alias("scored"),
-                F.coalesce(v < lo_c, F.lit(False)).alias("below"),
-                F.coalesce(v > hi_c, F.lit(False)).alias("above"),
-            )
-        )
-    agg = spread(score).select(F.inline(F.array(*entries))).groupBy("pos").agg(
-        F.count_if("scored").alias("scored_rows"),
-        F.count_if("below").alias("below_count"),
-        F.count_if("above").alias("above_count"),
+    lows = _by_position([ranges[i.position][0] for i in infos])
+    highs = _by_position([ranges[i.position][1] for i in infos])
+    agg = _values_long_form(score, columns).groupBy("pos").agg(
+        F.count("v").alias("scored_rows"),
+        F.count_if(F.col("v") < lows).alias("below_count"),
+        F.count_if(F.col("v") > highs).alias("above_count"),
     )
     positions = score.sparkSession.range(len(infos)).select(F.col("id").cast("int").alias("pos"))
-    name = F.element_at(F.array(*[F.lit(i.name) for i in infos]), F.col("pos") + 1)
-    lows = F.element_at(F.array(*[F.lit(ranges[i.position][0]).cast("double") for i in infos]), F.col("pos") + 1)
-    highs = F.element_at(F.array(*[F.lit(ranges[i.position][1]).cast("double") for i in infos]), F.col("pos") + 1)
     return positions.join(F.broadcast(agg), "pos", "left").select(
-        name.alias("column_name"),
+        _by_position([i.name for i in infos]).alias("column_name"),
         lows.alias("train_min"),
         highs.alias("train_max"),
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("scored_rows", "below_count", "above_count")],

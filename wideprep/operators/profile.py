@@ -332,7 +332,7 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     """Nulls per column, most first: column_name, null_count, rank. Ties keep
     table order, so ranks run 1..n without gaps. NaN and '' are not null."""
     infos = column_infos(df, columns)
-    partials = column_partials(df, columns).filter(F.col("pos") < len(infos))
+    partials = null_partials(df, columns)
     positions = df.sparkSession.range(len(infos)).select(F.col("id").cast("int").alias("pos"))
     merged = positions.join(F.broadcast(partials), "pos", "left")
     name = _lookup([i.name for i in infos], F.col("pos"))
