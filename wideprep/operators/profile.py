@@ -410,16 +410,21 @@ def class_counts(df: DataFrame, label: str = "y", group_by: Sequence[Column] = (
     )
 
 
+def rank_classes(counts: DataFrame) -> DataFrame:
+    """``(label, row_count, rank)`` from ``(label, row_count)``, largest
+    first, ties by label ascending, null last. The window's single partition
+    holds one row per class, so its size is bounded by the labels, not the
+    table."""
+    rank = F.row_number().over(Window.orderBy(F.desc("row_count"), F.asc_nulls_last("label")))
+    return counts.select("label", F.col("row_count").cast("long"), rank.alias("rank")).orderBy("rank")
+
+
 def class_sizes(df: DataFrame, label: str = "y") -> DataFrame:
     """Rows per label value, largest first: label, row_count, rank (ties by
     label ascending, null last). A table without the label gives no rows."""
     if _label_type(df, label) is None:
         return df.sparkSession.createDataFrame([], "label int, row_count bigint, rank int")
-    counts = class_counts(df, label)
-    # One row per class: the window's single partition is bounded by the
-    # number of distinct labels, not by the table.
-    rank = F.row_number().over(Window.orderBy(F.desc("row_count"), F.asc_nulls_last("label")))
-    return counts.select("label", "row_count", rank.alias("rank")).orderBy("rank")
+    return rank_classes(class_counts(df, label))
 
 
 def label_statistics(df: DataFrame, label: str = "y") -> DataFrame:
@@ -432,7 +437,11 @@ def label_statistics(df: DataFrame, label: str = "y") -> DataFrame:
             F.col("row_count").alias("unlabeled_rows"),
             "row_count",
         )
-    counts = class_counts(df, label)
+    return label_statistics_from_counts(class_counts(df, label))
+
+
+def label_statistics_from_counts(counts: DataFrame) -> DataFrame:
+    """:func:`label_statistics` from class counts ``(label, row_count)``."""
     return counts.agg(
         F.count_if(F.col("label").isNotNull()).alias("class_count"),
         F.coalesce(F.sum(F.when(F.col("label").isNotNull(), F.col("row_count"))), F.lit(0))

@@ -10,6 +10,7 @@ lineage.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -46,13 +47,29 @@ def explore(
     partials = P.column_partials(df).checkpoint(eager=True)
     profile = P.profile_from_partials(df, partials).checkpoint(eager=True)
     rows = P.rows_from_partials(partials, len(infos))
-    labels = P.label_statistics(df, label or "")
+    if label and label in df.columns:
+        counts = P.class_counts(df, label).checkpoint(eager=True)
+        labels = P.label_statistics_from_counts(counts)
+        classes = P.rank_classes(counts)
+    else:
+        labels = P.label_statistics(df, "")
+        classes = P.class_sizes(df, "")
     summary = P.summary_from_parts(profile, rows, labels)
-    classes = P.class_sizes(df, label) if label else P.class_sizes(df, "")
     shown = C.preview(df, label, order_by, preview_rows, preview_width)
     return Exploration(shown, profile, summary, classes)
 
 
+def write_exploration(result: Exploration, folder: str) -> dict[str, str]:
+    """Write the four results as Parquet tables under ``folder`` (replacing
+    earlier ones); returns their paths. All four are small."""
+    paths = {}
+    for name in ("preview", "profile", "summary", "class_sizes"):
+        path = posixpath.join(folder, name)
+        getattr(result, name).coalesce(1).write.mode("overwrite").parquet(path)
+        paths[name] = path
+    return paths
+
+
 def explore_csv(
     spark: SparkSession,
     path: str,

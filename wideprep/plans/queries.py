@@ -165,8 +165,7 @@ def explore_samples(spark: SparkSession, folder: str) -> DataFrame:
     """The exploration job over samples; returns the column profile."""
     W.ensure_checkpoint_dir(spark)
     result = E.explore(_samples(spark, folder), LABEL, order_by=[KEY])
-    result.summary.collect()
-    result.class_sizes.collect()
+    E.write_exploration(result, W.output_path(spark, "explore", "samples"))
     return result.profile
 
 
@@ -174,7 +173,7 @@ def explore_unlabeled(spark: SparkSession, folder: str) -> DataFrame:
     """The exploration job over the scoring table (no label)."""
     W.ensure_checkpoint_dir(spark)
     result = E.explore(_unlabeled(spark, folder), None, order_by=[KEY])
-    result.summary.collect()
+    E.write_exploration(result, W.output_path(spark, "explore", "unlabeled_samples"))
     return result.profile
 
 

@@ -20,7 +20,7 @@ import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -95,8 +95,7 @@ def _merge_classes(parts: DataFrame) -> DataFrame:
 
 
 def _rank_classes(counts: DataFrame) -> DataFrame:
-    rank = F.row_number().over(Window.orderBy(F.desc("row_count"), F.asc_nulls_last("label")))
-    return counts.select("label", F.col("row_count").cast("long"), rank.alias("rank"))
+    return P.rank_classes(counts)
 
 
 def profile_batch_handler(
