@@ -76,3 +76,35 @@ def test_train_classifier_beats_majority(spark, sf):
     assert r.train_rows > 0 and r.test_rows > 0
     if r.test_rows >= 1000:
         assert r.accuracy >= r.majority_share + 0.05
+
+
+def test_map_columns_applies_swap_drop_and_colon(spark, sf):
+    out = Q.map_columns(spark, sf)
+    cols = out.columns
+    assert "v:07" in cols and "label" in cols and "note" not in cols and "tag" not in cols
+    assert cols.index("v01") < cols.index("v00")
+    src = Q._samples(spark, sf).select("sample_id", "v00", "v01").orderBy("sample_id").limit(5).collect()
+    got = out.select("sample_id", "v01", "v00").orderBy("sample_id").limit(5).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in src]
+
+
+def test_csv_sink_round_trip(spark, sf):
+    back = Q.csv_sink(spark, sf)
+    want = Q.select_columns(spark, sf)
+    assert back.columns == want.columns
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_pipeline_persist_equals_unsaved_stages(spark, sf):
+    from wideprep.plans import preprocess as PP
+
+    saved = sorted(tuple(r.features) for r in Q.pipeline_persist(spark, sf).collect())
+    stages = PP.fit_stages(Q._samples(spark, sf), "y", ["sample_id"], False, False, 1)
+    direct, _ = PP.score(stages, Q._unlabeled(spark, sf), "sample_id")
+    assert saved == sorted(tuple(r.features.toArray()) for r in direct.collect())
+
+
+def test_vector_to_columns_names(spark, sf):
+    out = Q.vector_to_columns(spark, sf)
+    assert out.columns[:2] == ["sample_id", "y"]
+    assert len([c for c in out.columns if c.endswith("Indexed")]) == 88

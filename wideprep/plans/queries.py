@@ -467,3 +467,55 @@ def relabel_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Samples renamed and reduced by the ``export_v2`` mapping rules."""
     mapping = C.mapping_from_rules(W.table(spark, folder, "column_mapping"), "export_v2")
     return C.ColumnMapper(columnMapping=mapping).transform(_samples(spark, folder))
+
+
+def map_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples through the ``short_names`` rules: indicator columns renamed,
+    two value columns swapped, a name holding ':' and two columns dropped."""
+    mapping = C.mapping_from_rules(W.table(spark, folder, "column_mapping"), "short_names")
+    return C.ColumnMapper(columnMapping=mapping).transform(_samples(spark, folder))
+
+
+def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Four columns of samples written as CSV with a header, replacing the
+    folder, and read back with inferred types."""
+    df = C.ColumnSelector(outputColumns=["v02", "y", "sample_id", "k03"]).transform(_samples(spark, folder))
+    out = sinks.save(df, W.output_path(spark, "csv", "samples"), "csv")
+    return CSV.csv_scan(spark, out).table.drop("file_path")
+
+
+def pipeline_persist(spark: SparkSession, folder: str) -> DataFrame:
+    """Vector stages only (no null removal, indexing or scaling) fitted on
+    samples, saved alone, reloaded and applied to the scoring table."""
+    stages = PP.fit_stages(_samples(spark, folder), LABEL, [KEY], False, False, 1)
+    name = W.output_path(spark, "stages", "vector-only")
+    saved = PP.save_prepared(stages, name)
+    loaded = PP.load_prepared(name, scaled=len(saved) > 1)
+    scored, _ = PP.score(loaded, _unlabeled(spark, folder), KEY)
+    return _arrays(scored, "features")
+
+
+def vector_pipeline(spark: SparkSession, folder: str) -> DataFrame:
+    """First preparation stage without null-column removal: every feature
+    column is kept and rows with a null or NaN feature are left out."""
+    df = _samples(spark, folder)
+    fitted = PP.vector_pipeline(LABEL, [KEY], remove_null_columns=False).fit(df)
+    return _arrays(fitted.transform(df).select(KEY, LABEL, "features"), "features")
+
+
+def feature_pipeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Second preparation stage with scaling only (no indexing) on the
+    vectors of :func:`vector_pipeline`."""
+    df = _samples(spark, folder)
+    vectors = PP.vector_pipeline(LABEL, [KEY], remove_null_columns=False).fit(df).transform(df)
+    fitted = PP.feature_pipeline(max_categories=1, scale=True).fit(vectors)
+    return _arrays(fitted.transform(vectors).select(KEY, LABEL, "features"), "features")
+
+
+def vector_to_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Indexed feature vectors of samples split back into one scalar column
+    per feature, named ``<column>Indexed``."""
+    df = _samples(spark, folder)
+    indexed = V.index_categories(V.assemble_features(df, LABEL, keep=[KEY]), MAX_CATEGORIES)
+    names = sample_features(df)
+    return V.vector_to_columns(indexed, names, suffix="Indexed").drop("features")
