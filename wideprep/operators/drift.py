@@ -78,9 +78,12 @@ def scoring_range_drift(train: DataFrame, score: DataFrame, columns: Sequence[st
 def unseen_categories(train: DataFrame, score: DataFrame, columns: Sequence[str], max_categories: int) -> DataFrame:
     """Values of categorical columns (at most ``max_categories`` distinct
     non-null values in ``train``) that occur in ``score`` but never in
-    ``train``: column_name, value, row_count (scoring rows holding it)."""
-    known = D.low_cardinality_values(train, columns, max_categories).select("pos", "value")
-    positions = sorted(r["pos"] for r in known.select("pos").distinct().collect())
+    ``train``: column_name, value, row_count (scoring rows holding it).
+
+    The training values are read to the driver once: at most
+    ``max_categories`` per column, a bound fixed by the schema and ``k``."""
+    known_rows = D.low_cardinality_values(train, columns, max_categories).select("pos", "value").collect()
+    positions = sorted({r["pos"] for r in known_rows})
+    known = train.sparkSession.createDataFrame([(r["pos"], r["value"]) for r in known_rows], "pos int, value double")
     seen = D.value_counts(score, columns, positions)
-    # ``known`` holds at most max_categories values per column: a fixed bound.
     return seen.join(F.broadcast(known), ["pos", "value"], "left_anti").select("column_name", "value", "row_count")
