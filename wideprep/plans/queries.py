@@ -291,8 +291,9 @@ def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def labeled_points(spark: SparkSession, folder: str) -> DataFrame:
     """Assembled samples as (label, features), null labels set aside."""
-    points, _ = V.labeled_points(_assembled_samples(spark, folder), LABEL)
-    return _arrays(points, "features")
+    points, unlabeled = V.labeled_points(_assembled_samples(spark, folder), LABEL, keep=[KEY])
+    _quarantine(spark, _arrays(unlabeled, "features"), "labeled_points")
+    return _arrays(points.drop(KEY), "features")
 
 
 def labeled_points_long_label(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,7 +302,8 @@ def labeled_points_long_label(spark: SparkSession, folder: str) -> DataFrame:
     assembled = V.assemble_columns(
         df, ["ratio_pct", "level", "half", "zeros", "amount"], "features", LABEL, keep=["record_id"]
     )
-    points, _ = V.labeled_points(assembled, LABEL, keep=["record_id"])
+    points, unlabeled = V.labeled_points(assembled, LABEL, keep=["record_id"])
+    _quarantine(spark, _arrays(unlabeled, "features"), "labeled_points_long_label")
     return _arrays(points, "features")
 
 
@@ -356,8 +358,11 @@ def _fit_samples_stages(spark: SparkSession, folder: str, name: str) -> PP.Prepa
 
 
 def preprocess_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Samples prepared for learning and written as LIBSVM."""
-    return _arrays(_prepare_samples(spark, folder).points, "features")
+    """Samples prepared for learning and written as LIBSVM; rows with a null
+    label or a NaN feature go to quarantine."""
+    prepared = _prepare_samples(spark, folder)
+    _quarantine(spark, prepared.set_aside, "preprocess_samples")
+    return _arrays(prepared.points, "features")
 
 
 def preprocess_one_hot(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,6 +375,7 @@ def preprocess_one_hot(spark: SparkSession, folder: str) -> DataFrame:
         output_path=W.output_path(spark, "libsvm", "samples-one-hot"),
         stages_name=W.output_path(spark, "stages", "samples-one-hot"),
     )
+    _quarantine(spark, prepared.set_aside, "preprocess_one_hot")
     return _arrays(prepared.points, "features")
 
 
@@ -393,7 +399,8 @@ def apply_saved_stages(spark: SparkSession, folder: str) -> DataFrame:
     name = W.output_path(spark, "stages", "scoring")
     _fit_samples_stages(spark, folder, name)
     loaded = PP.load_prepared(name)
-    scored, _ = PP.score(loaded, _unlabeled(spark, folder), KEY)
+    scored, set_aside = PP.score(loaded, _unlabeled(spark, folder), KEY)
+    _quarantine(spark, set_aside, "apply_saved_stages")
     return _arrays(scored, "features")
 
 
@@ -432,6 +439,14 @@ def classify_new_samples(spark: SparkSession, folder: str) -> DataFrame:
 # CSV lines -------------------------------------------------------------------
 
 
+def _quarantine(spark: SparkSession, rows: DataFrame, name: str) -> str:
+    """Write rows set aside by a query to ``quarantine/<name>`` under the
+    shared folder (replacing an earlier run's) so they can be inspected."""
+    path = W.output_path(spark, "quarantine", name)
+    rows.write.mode("overwrite").parquet(path)
+    return path
+
+
 def _header(lines: DataFrame) -> str:
     """Header text: the first line of the first file (one row read)."""
     first = lines.filter(F.col("line_no") == 1).orderBy("file_name").select("line").first()
