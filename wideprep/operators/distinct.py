@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from wideprep.functions import cells
 from wideprep.functions.cells import col
-from wideprep.functions.partitioning import spread
+from wideprep.functions import longform as LF
 from wideprep.operators import profile as P
 
 # HLL++ relative standard deviation for the candidate screen; 0.01 gives
@@ -54,7 +54,7 @@ def _hash(c: Column, data_type) -> Column:
 def _hash_long_form(df: DataFrame, columns: Sequence[str] | None) -> tuple[list[P.ColumnInfo], DataFrame]:
     infos = P.column_infos(df, columns)
     entries = [_hash(col(i.name), i.data_type) for i in infos]
-    return infos, spread(df).select(F.posexplode(F.array(*entries)).alias("pos", "h"))
+    return infos, LF.long_form(df, entries, value_name="h")
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
@@ -104,9 +104,9 @@ def value_counts(df: DataFrame, columns: Sequence[str], positions: Sequence[int]
     chosen = [infos[p] for p in positions] if positions is not None else infos
     if not chosen:
         return df.sparkSession.createDataFrame([], "pos int, column_name string, value double, row_count bigint")
-    values = F.array(*[cells.as_double(col(i.name), i.data_type) for i in chosen])
-    long_form = spread(df).select(F.posexplode(values).alias("slot", "value")).filter(F.col("value").isNotNull())
-    counts = long_form.groupBy("slot", "value").agg(F.count(F.lit(1)).alias("row_count"))
+    values = [cells.as_double(col(i.name), i.data_type) for i in chosen]
+    long_form = LF.long_form(df, values, value_name="value").filter(F.col("value").isNotNull())
+    counts = long_form.groupBy(F.col("pos").alias("slot"), "value").agg(F.count(F.lit(1)).alias("row_count"))
     pos = F.element_at(F.array(*[F.lit(i.position) for i in chosen]), F.col("slot") + 1)
     name = F.element_at(F.array(*[F.lit(i.name) for i in chosen]), F.col("slot") + 1)
     return counts.select(pos.alias("pos"), name.alias("column_name"), "value", "row_count")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wideprep.functions import cells
 from wideprep.functions.cells import col
-from wideprep.functions.partitioning import spread
+from wideprep.functions import longform as LF
 from wideprep.operators import distinct as D
 from wideprep.operators import profile as P
 
@@ -26,11 +26,10 @@ def _finite_or_null(c, data_type):
 
 
 def _values_long_form(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(pos, v)``: each feature cell as a double, NaN as null. Only a flat
-    array is built per row, so the generated code stays small."""
+    """``(pos, v)``: each feature cell as a double, NaN as null."""
     infos = P.column_infos(df, columns)
-    values = F.array(*[_finite_or_null(col(i.name), i.data_type) for i in infos])
-    return spread(df).select(F.posexplode(values).alias("pos", "v"))
+    values = [_finite_or_null(col(i.name), i.data_type) for i in infos]
+    return LF.long_form(df, values, value_name="v")
 
 
 def _by_position(values: Sequence, pos: str = "pos"):

@@ -65,8 +65,15 @@ def _assemble(
         *[col(c) for c in carry],
         *[cells.normalized_double(col(n)).alias(t) for n, t in zip(inputs, temps)],
     )
-    assembler = VectorAssembler(inputCols=temps, outputCol="__vec", handleInvalid=handle_invalid)
-    return assembler.transform(staged).select(*[col(c) for c in carry], F.col("__vec").alias(output))
+    # Invalid cells are kept as NaN and the rows holding one are dropped with a
+    # single predicate on the vector: a per-column filter over hundreds of
+    # inputs makes Catalyst's constraint inference grow without bound.
+    keep = "keep" if handle_invalid == "skip" else handle_invalid
+    assembler = VectorAssembler(inputCols=temps, outputCol="__vec", handleInvalid=keep)
+    out = assembler.transform(staged)
+    if handle_invalid == "skip":
+        out = out.filter(~F.exists(vector_to_array(F.col("__vec")), lambda x: F.isnan(x)))
+    return out.select(*[col(c) for c in carry], F.col("__vec").alias(output))
 
 
 def assemble_columns(

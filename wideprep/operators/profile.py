@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from wideprep.functions import cells
 from wideprep.functions.cells import col
-from wideprep.functions.partitioning import spread
+from wideprep.functions import longform as LF
 
 PROFILE_COLUMNS = [
     "position",
@@ -145,17 +145,15 @@ def column_partials(
     """
     infos = column_infos(df, columns)
     entries = [_cell_struct(i) for i in infos]
-    entries.append(
-        F.struct(
-            F.lit(None).cast("double").alias("num"),
-            F.lit(None).cast("long").alias("lng"),
-            incomplete_flag(df, columns).alias("nul"),
-            F.lit(False).alias("zero"),
-        )
+    row_entry = F.struct(
+        F.lit(None).cast("double").alias("num"),
+        F.lit(None).cast("long").alias("lng"),
+        incomplete_flag(df, columns).alias("nul"),
+        F.lit(False).alias("zero"),
     )
     group_names = [f"_g{i}" for i in range(len(group_by))]
     keyed = [g.alias(n) for g, n in zip(group_by, group_names)]
-    long_form = spread(df).select(*keyed, F.posexplode(F.array(*entries)).alias("pos", "cell"))
+    long_form = LF.long_form(df, entries, keyed, "cell", extra=[(len(infos), row_entry)])
     return long_form.groupBy(*group_names, "pos").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("cell.nul")).alias("null_count"),
@@ -171,13 +169,8 @@ def null_partials(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     """``(pos, null_count)`` per column from a long form holding only null
     flags: the cheapest pass that decides which columns hold nulls."""
     infos = column_infos(df, columns)
-    flags = F.array(*[col(i.name).isNull() for i in infos])
-    return (
-        spread(df)
-        .select(F.posexplode(flags).alias("pos", "nul"))
-        .groupBy("pos")
-        .agg(F.count_if("nul").alias("null_count"))
-    )
+    flags = [col(i.name).isNull() for i in infos]
+    return LF.long_form(df, flags, value_name="nul").groupBy("pos").agg(F.count_if("nul").alias("null_count"))
 
 
 def text_extremes(
