@@ -108,3 +108,12 @@ def test_vector_to_columns_names(spark, sf):
     out = Q.vector_to_columns(spark, sf)
     assert out.columns[:2] == ["sample_id", "y"]
     assert len([c for c in out.columns if c.endswith("Indexed")]) == 88
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["profile_by_batch", "approx_distinct_counts", "scoring_range_drift", "csv_to_table", "assemble_features", "one_hot_encode"],
+)
+def test_query_plans_hold_no_python_udf(spark, sf, name):
+    plan = getattr(Q, name)(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
