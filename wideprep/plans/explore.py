@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wideprep.operators import columns as C
 from wideprep.operators import profile as P
+from wideprep.plans import workspace as W
 from wideprep.sources import csv as CSV
 
 
@@ -43,6 +44,7 @@ def explore(
     The preview holds ``preview_rows`` rows (the first by ``order_by`` when
     given) of the first ``preview_width`` columns with the label in front.
     """
+    W.shared_dir(df.sparkSession)
     infos = P.column_infos(df)
     partials = P.column_partials(df).checkpoint(eager=True)
     profile = P.profile_from_partials(df, partials).checkpoint(eager=True)
