@@ -117,3 +117,15 @@ def test_vector_to_columns_names(spark, sf):
 def test_query_plans_hold_no_python_udf(spark, sf, name):
     plan = getattr(Q, name)(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_column_quantiles_close_to_exact(spark, sf, con):
+    rows = {r.column_name: r.quantiles for r in Q.column_quantiles(spark, sf).collect()}
+    assert len(rows) == 88
+    for c in ("v00", "v06", "k07", "n01"):
+        lo, hi = con.execute(f"SELECT min({c}), max({c}) FROM samples WHERE NOT isnan({c}::DOUBLE)").fetchall()[0]
+        exact = con.execute(
+            f"SELECT quantile_cont({c}::DOUBLE, [0.25, 0.5, 0.75]) FROM samples WHERE NOT isnan({c}::DOUBLE)"
+        ).fetchall()[0][0]
+        for got, want in zip(rows[c], exact):
+            assert abs(got - want) <= 0.02 * (float(hi) - float(lo)) + 1e-9

@@ -502,3 +502,23 @@ def table_summary(df: DataFrame, label: str = "y", columns: Sequence[str] | None
     profile = profile_from_partials(df, partials, columns, with_text=False)
     rows = rows_from_partials(partials, len(infos))
     return summary_from_parts(profile, rows, label_statistics(df, label))
+
+
+def column_quantiles(
+    df: DataFrame,
+    columns: Sequence[str] | None = None,
+    probabilities: Sequence[float] = (0.25, 0.5, 0.75),
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Approximate quantiles of every numeric or boolean column: column_name
+    and ``quantiles`` (one value per probability; rank error about
+    ``1 / accuracy``). NaN and nulls are ignored. One long-form pass; each
+    column's sketch is bounded by ``accuracy`` whatever the row count."""
+    infos = [i for i in column_infos(df, columns) if i.family in cells.NUMERIC_FAMILIES + (cells.BOOLEAN,)]
+    values = [F.when(~F.isnan(cells.as_double(col(i.name), i.data_type)), cells.as_double(col(i.name), i.data_type)) for i in infos]
+    agg = (
+        LF.long_form(df.select(*[col(i.name) for i in infos]), values, value_name="v")
+        .groupBy("pos")
+        .agg(F.percentile_approx("v", list(probabilities), accuracy).alias("quantiles"))
+    )
+    return agg.select(_lookup([i.name for i in infos], F.col("pos")).alias("column_name"), "quantiles")

@@ -534,3 +534,9 @@ def vector_to_columns(spark: SparkSession, folder: str) -> DataFrame:
     indexed = V.index_categories(V.assemble_features(df, LABEL, keep=[KEY]), MAX_CATEGORIES)
     names = sample_features(df)
     return V.vector_to_columns(indexed, names, suffix="Indexed").drop("features")
+
+
+def column_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of every feature column of samples."""
+    df = _samples(spark, folder)
+    return P.column_quantiles(df, sample_features(df))
