@@ -129,3 +129,15 @@ def test_column_quantiles_close_to_exact(spark, sf, con):
         ).fetchall()[0][0]
         for got, want in zip(rows[c], exact):
             assert abs(got - want) <= 0.02 * (float(hi) - float(lo)) + 1e-9
+
+
+def test_class_sizes_sum_to_row_count(spark, sf):
+    total = sum(r.row_count for r in Q.class_sizes(spark, sf).collect())
+    assert total == Q.table_shape(spark, sf).first().row_count
+
+
+def test_new_samples_get_training_labels(spark, sf):
+    labels = {float(r.label) for r in Q.class_sizes(spark, sf).collect() if r.label is not None}
+    rows = Q.classify_new_samples(spark, sf).collect()
+    assert rows and {r.predicted_label for r in rows} <= labels
+    assert all(0.0 <= r.probability <= 1.0 for r in rows)
