@@ -141,3 +141,10 @@ def test_new_samples_get_training_labels(spark, sf):
     rows = Q.classify_new_samples(spark, sf).collect()
     assert rows and {r.predicted_label for r in rows} <= labels
     assert all(0.0 <= r.probability <= 1.0 for r in rows)
+
+
+def test_json_sink_round_trip_equals_table(spark, sf):
+    back = Q.json_sink(spark, sf)
+    table = Q._mixed(spark, sf)
+    assert back.schema == table.schema
+    assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0

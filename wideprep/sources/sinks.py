@@ -16,6 +16,13 @@ from pyspark.sql import types as T
 
 FORMATS = ("csv", "json", "libsvm")
 
+# Timestamps in JSON keep microseconds (the writer's default keeps only
+# milliseconds, which would change values on a round trip).
+JSON_TIME_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def target(path: str, fmt: str) -> str:
     """The folder written for ``path`` in format ``fmt``."""
@@ -35,7 +42,7 @@ def save(df: DataFrame, path: str, fmt: str, header: bool = True) -> str:
             raise ValueError(f"CSV cannot hold nested or vector columns: {nested}")
         df.write.mode("overwrite").option("header", str(header).lower()).csv(out)
     elif fmt == "json":
-        df.write.mode("overwrite").json(out)
+        df.write.mode("overwrite").options(**JSON_TIME_OPTIONS).json(out)
     else:
         write_libsvm(df, out)
     return out
@@ -72,7 +79,7 @@ def read_libsvm(spark: SparkSession, folder: str, num_features: int) -> DataFram
 
 def read_json(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read JSON lines with a schema: absent fields read back as null."""
-    return spark.read.schema(schema).json(folder)
+    return spark.read.schema(schema).options(**JSON_TIME_OPTIONS).json(folder)
 
 
 def save_stages(model: PipelineModel, path: str) -> str:
