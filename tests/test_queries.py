@@ -148,3 +148,11 @@ def test_json_sink_round_trip_equals_table(spark, sf):
     table = Q._mixed(spark, sf)
     assert back.schema == table.schema
     assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
+
+
+def test_libsvm_sink_round_trip_equals_prepared_rows(spark, sf):
+    from collections import Counter
+
+    back = Counter((r.label, tuple(r.features)) for r in Q.libsvm_sink(spark, sf).collect())
+    prepared = Counter((r.label, tuple(r.features)) for r in Q.preprocess_samples(spark, sf).collect())
+    assert back == prepared
