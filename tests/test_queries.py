@@ -156,3 +156,8 @@ def test_libsvm_sink_round_trip_equals_prepared_rows(spark, sf):
     back = Counter((r.label, tuple(r.features)) for r in Q.libsvm_sink(spark, sf).collect())
     prepared = Counter((r.label, tuple(r.features)) for r in Q.preprocess_samples(spark, sf).collect())
     assert back == prepared
+
+
+def test_csv_from_lines_keeps_short_lines(spark, sf):
+    kept = Q.csv_from_lines(spark, sf).count()
+    assert kept == Q.csv_to_table(spark, sf).count() + Q.csv_quarantine(spark, sf).count()
