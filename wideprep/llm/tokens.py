@@ -54,7 +54,7 @@ class PieceIds(dict):
     """Piece to its ids, as little-endian unsigned 32-bit integers; missing pieces
     are encoded on demand. At ``limit`` pieces the cache starts anew."""
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 1_400_000):
         from tokenizers import Tokenizer
 
         super().__init__()
