@@ -160,3 +160,18 @@ def test_one_hot_preparation_keeps_slot_order(spark):
     assert len(rows) == 8
     # A and C scaled, B binary scaled, D one-hot (3 slots) in its place.
     assert all(len(r.features) == 6 for r in rows)
+
+
+def test_stages_saved_again_without_scaling_load_unscaled(spark, scratch):
+    df = spark.range(1, 5).select("id", (F.col("id") % 2).alias("y"), (F.col("id") * 10).alias("v"), F.lit("lot").alias("unused"))
+    name = f"{scratch}/stages"
+    PP.save_prepared(PP.fit_stages(df, keys=["id"], scale=True), name)
+    PP.save_prepared(PP.fit_stages(df, keys=["id"], scale=False), name)
+    found, _ = PP.score(PP.load_prepared(name), df.select("id", "v"), key="id")
+    assert [r.features[0] for r in found.orderBy("id").collect()] == [10.0, 20.0, 30.0, 40.0]
+
+
+def test_one_hot_of_sixty_five_categories(spark):
+    df = spark.range(65).select(F.col("id").alias("c"))
+    rows = V.one_hot_encode(df, ["c"]).transform(df).collect()
+    assert {r.cEncoded.size for r in rows} == {64} and sum(r.cEncoded.numNonzeros() for r in rows) == 64

@@ -1,4 +1,4 @@
-"""Column helpers: number text, zero text, long form and spreading."""
+"""Column helpers: number text, zero text, UTC text and long form."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from wideprep.functions import cells
 from wideprep.functions.longform import long_form
-from wideprep.functions.partitioning import spread
+from wideprep.operators.profile import column_profile
 
 
 def test_number_text(spark):
@@ -32,8 +32,19 @@ def test_long_form_positions_across_chunks(spark):
     assert all(r.v % 100 == r.pos for r in rows)
 
 
-def test_spread_only_when_few_partitions(spark):
-    many = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism + 4)
-    assert spread(many) is many
-    few = spark.range(0, 100, numPartitions=1)
-    assert spread(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+def test_long_form_starts_no_job(spark):
+    grouped = spark.range(10).groupBy((F.col("id") % 3).alias("k")).count()
+    spark.sparkContext.setJobGroup("plan only", "")
+    long_form(grouped, [F.col("k"), F.col("count")])
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("plan only")
+
+
+def test_exact_text_of_decimals_and_times(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2025-03-09T02:30:00Z", "12345678901234567890.1200")], "t string, d string")
+        df = df.select(F.col("t").cast("timestamp").alias("t"), F.col("d").cast("decimal(38,4)").alias("d"))
+        found = {r.column_name: r.max_text for r in column_profile(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found == {"t": "2025-03-09 02:30:00", "d": "12345678901234567890.12"}

@@ -46,3 +46,16 @@ def test_very_wide_profile_matches_direct_aggregates(spark, width):
     for k in (0, 350, width - 1):
         lo, hi = df.agg(F.min(f"c{k}"), F.max(f"c{k}")).first()
         assert (prof[f"c{k}"].min_value, prof[f"c{k}"].max_value) == (lo, hi)
+
+
+def test_row_tests_at_a_thousand_columns(spark):
+    cell = F.when(F.col("id") == 3, None).otherwise((F.col("id") + 1).cast("double"))
+    df = spark.range(20).select("id", *[cell.alias(f"c{k}") for k in range(1000)])
+    assert [r.id for r in P.incomplete_rows(df).select("id").collect()] == [3]
+    assert P.zero_count(df).first().zero_count == 1
+
+
+def test_preparation_sets_rows_aside_at_305_columns(spark, scratch):
+    wide_table(spark).write.parquet(f"{scratch}/wide")
+    done = PP.preprocess(spark.read.parquet(f"{scratch}/wide"), remove_null_columns=False, scale=False)
+    assert (done.points.count(), done.set_aside.count()) == (95, 5)

@@ -8,6 +8,8 @@ by the column's type, and text is only parsed with ``try_cast``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,11 +97,27 @@ def is_zero(c: Column, data_type: T.DataType) -> Column:
     return F.coalesce(test, F.lit(False))
 
 
-def is_empty_text(c: Column, data_type: T.DataType) -> Column:
-    """True when a text cell equals '' exactly; false for every other type."""
-    if family(data_type) == STRING:
-        return F.coalesce(c == "", F.lit(False))
-    return F.lit(False)
+def _chunks(terms: Sequence[Column], size: int = 32) -> list[Column]:
+    return [F.array(*terms[i : i + size]) for i in range(0, len(terms), size)]
+
+
+def any_true(tests: Sequence[Column]) -> Column:
+    """True when a test is true; never null. One flat predicate however many tests
+    there are, so expressions don't nest with the width of a table."""
+    found = [F.coalesce(F.exists(chunk, lambda x: x), F.lit(False)) for chunk in _chunks(tests)]
+    return F.array_contains(F.array(*found), True) if found else F.lit(False)
+
+
+def total(terms: Sequence[Column]) -> Column:
+    """The sum of non-null whole numbers, flat like :func:`any_true`."""
+    zero = F.lit(0).cast("long")
+    sums = [F.aggregate(chunk, zero, lambda a, x: a + x) for chunk in _chunks(terms)]
+    return F.aggregate(F.array(*sums), zero, lambda a, x: a + x) if sums else zero
+
+
+def invalid_number(c: Column) -> Column:
+    """True for null and NaN."""
+    return c.isNull() | F.isnan(c.cast("double"))
 
 
 def number_text(x: Column) -> Column:
@@ -113,6 +131,17 @@ def number_text(x: Column) -> Column:
     return F.when(big, plain).otherwise(F.regexp_replace(s, r"\.0$", ""))
 
 
+def decimal_text(s: Column) -> Column:
+    """The text of a decimal without zeros at the end of its fraction."""
+    return F.when(s.contains("."), F.regexp_replace(s, r"\.?0+$", "")).otherwise(s)
+
+
+def utc_text(micros: Column) -> Column:
+    """Microseconds since 1970 as UTC date and time, in any session time zone."""
+    seconds = (micros.cast("decimal(38,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return (F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)).cast("string")
+
+
 def whole(x: Column) -> Column:
     """True for finite whole numbers; NaN and infinities are not whole."""
     return F.coalesce((x % 1.0) == 0.0, F.lit(False))

@@ -17,8 +17,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wideprep.functions.partitioning import spread
-
 CHUNK = 32
 
 
@@ -33,11 +31,10 @@ def long_form(
     """``(*keys, pos, <value_name>)`` with one row per input row and entry of
     ``cells`` (``pos`` is the entry's index), plus one row per input row for
     each ``(pos, expression)`` of ``extra``. Keys are aliased by the caller."""
-    base = spread(df)
     parts = []
     for start in range(0, len(cells), chunk):
         block = F.array(*cells[start : start + chunk])
-        exploded = base.select(*keys, F.posexplode(block).alias("_slot", value_name))
+        exploded = df.select(*keys, F.posexplode(block).alias("_slot", value_name))
         parts.append(
             exploded.select(
                 *[k for k in exploded.columns if k not in ("_slot", value_name)],
@@ -46,7 +43,7 @@ def long_form(
             )
         )
     for pos, expression in extra:
-        parts.append(base.select(*keys, F.lit(pos).alias("pos"), expression.alias(value_name)))
+        parts.append(df.select(*keys, F.lit(pos).alias("pos"), expression.alias(value_name)))
     if not parts:
         raise ValueError("no column to put in long form")
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, VectorAssembler, VectorIndexer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.functions import vector_to_array as _vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -276,8 +275,12 @@ def vector_to_columns(df: DataFrame, names: Sequence[str], features: str = "feat
     ).transform(df)
 
 
+#: Categories of a chosen column aren't limited.
+ANY_NUMBER = 1 << 30
+
+
 def one_hot_stages(
-    categorical: Sequence[str], max_categories: int = 64, handle_invalid: str = "error"
+    categorical: Sequence[str], max_categories: int = ANY_NUMBER, handle_invalid: str = "error"
 ) -> list:
     """Stages that index each column of ``categorical`` (0 first, then
     ascending) and encode it as ``<column>Encoded``: n categories give n - 1
@@ -296,9 +299,9 @@ def one_hot_stages(
     ]
 
 
-def one_hot_encode(df: DataFrame, categorical: Sequence[str], max_categories: int = 64) -> PipelineModel:
-    """Fits :func:`one_hot_stages` on ``df``. Every chosen column must have at
-    most ``max_categories`` distinct values."""
+def one_hot_encode(df: DataFrame, categorical: Sequence[str], max_categories: int = ANY_NUMBER) -> PipelineModel:
+    """Fits :func:`one_hot_stages` on ``df``. A chosen column with more
+    than ``max_categories`` distinct values is an error."""
     names = list(categorical)
     model = Pipeline(stages=one_hot_stages(names, max_categories)).fit(df)
     indexed = model.stages[1].categoryMaps
@@ -329,8 +332,3 @@ def labeled_points(
     )
     points = packed.select(*[col(k) for k in keep], "label", F.col("__packed").alias(features))
     return points, unlabelled
-
-
-def arrays_to_vectors(c: Column) -> Column:
-    """``array<double>`` back to a dense vector."""
-    return array_to_vector(c)

@@ -34,7 +34,7 @@ def grouped_profile(
     partials = partials.withColumn("min_str", F.lit(None).cast("string")).withColumn(
         "max_str", F.lit(None).cast("string")
     )
-    rendered = P._render(partials, infos, P._session_tz(df))
+    rendered = P._render(partials, infos)
     return rendered.select(
         F.col("_g0").alias(key_name),
         "position",
@@ -58,7 +58,7 @@ def grouped_summary(
     partials = P.column_partials(df, columns, group_by=[key])
     cols = partials.filter(F.col("pos") < n).withColumn("min_str", F.lit(None).cast("string"))
     cols = cols.withColumn("max_str", F.lit(None).cast("string"))
-    rendered = P._render(cols, infos, P._session_tz(df))
+    rendered = P._render(cols, infos)
     per_kind = rendered.groupBy(F.col("_g0").alias(key_name)).agg(
         *[F.count_if(F.col("kind") == k).alias(f"_k{k}") for k in P.KINDS],
         F.count_if(F.col("null_count") > 0).alias("columns_with_nulls"),

@@ -112,12 +112,7 @@ def incomplete_flag(df: DataFrame, columns: Sequence[str] | None = None) -> Colu
         if info.family == cells.STRING:
             flag = flag | (c == "")
         flags.append(flag)
-    if not flags:
-        return F.lit(False)
-    out = flags[0]
-    for f in flags[1:]:
-        out = out | f
-    return F.coalesce(out, F.lit(False))
+    return cells.any_true(flags)
 
 
 def _cell_struct(info: ColumnInfo) -> Column:
@@ -177,8 +172,9 @@ def text_extremes(
     df: DataFrame, columns: Sequence[str] | None = None, group_by: Sequence[Column] = ()
 ) -> DataFrame | None:
     """``(*groups, pos, min_str, max_str)`` for the text columns, by code point
-    order, or None when there are none. Reads only the text columns."""
-    infos = [i for i in column_infos(df, columns) if i.family == cells.STRING]
+    order, and for decimals, by value and with all their digits; None when there
+    are neither. Reads only these columns."""
+    infos = [i for i in column_infos(df, columns) if i.family in (cells.STRING, cells.DECIMAL)]
     if not infos:
         return None
     group_names = [f"_g{i}" for i in range(len(group_by))]
@@ -191,8 +187,8 @@ def text_extremes(
         *[
             F.struct(
                 F.lit(i.position).alias("pos"),
-                F.col(f"_min{i.position}").alias("min_str"),
-                F.col(f"_max{i.position}").alias("max_str"),
+                F.col(f"_min{i.position}").cast("string").alias("min_str"),
+                F.col(f"_max{i.position}").cast("string").alias("max_str"),
             )
             for i in infos
         ]
@@ -204,7 +200,7 @@ def _lookup(values: Sequence, index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), index + 1)
 
 
-def _render(partials: DataFrame, infos: list[ColumnInfo], session_tz: str) -> DataFrame:
+def _render(partials: DataFrame, infos: list[ColumnInfo]) -> DataFrame:
     """Turn merged partials into profile columns (keeps group columns)."""
     fam = _lookup([i.family for i in infos], F.col("pos"))
     name = _lookup([i.name for i in infos], F.col("pos"))
@@ -216,10 +212,11 @@ def _render(partials: DataFrame, infos: list[ColumnInfo], session_tz: str) -> Da
         micros = F.timestamp_micros(F.col(lng))
         return (
             F.when(fam == cells.INTEGRAL, F.col(lng).cast("string"))
-            .when(fam.isin(cells.FRACTIONAL, cells.DECIMAL), cells.number_text(F.col(num)))
+            .when(fam == cells.FRACTIONAL, cells.number_text(F.col(num)))
+            .when(fam == cells.DECIMAL, cells.decimal_text(F.col(s)))
             .when(fam == cells.BOOLEAN, F.when(F.col(num) == 1.0, "true").when(F.col(num) == 0.0, "false"))
             .when(fam == cells.STRING, F.col(s))
-            .when(fam == cells.TIMESTAMP, F.to_utc_timestamp(micros, session_tz).cast("string"))
+            .when(fam == cells.TIMESTAMP, cells.utc_text(F.col(lng)))
             .when(fam == _TS_NTZ, micros.cast("timestamp_ntz").cast("string"))
             .when(fam == cells.DATE, F.date_from_unix_date(F.col(lng).cast("int")).cast("string"))
         )
@@ -236,10 +233,6 @@ def _render(partials: DataFrame, infos: list[ColumnInfo], session_tz: str) -> Da
     )
 
 
-def _session_tz(df: DataFrame) -> str:
-    return df.sparkSession.conf.get("spark.sql.session.timeZone")
-
-
 def profile_from_partials(
     df: DataFrame,
     partials: DataFrame,
@@ -261,7 +254,7 @@ def profile_from_partials(
         merged = merged.withColumn("min_str", F.lit(None).cast("string")).withColumn(
             "max_str", F.lit(None).cast("string")
         )
-    out = _render(merged, infos, _session_tz(df))
+    out = _render(merged, infos)
     return out.select(
         "position",
         "column_name",
@@ -342,9 +335,7 @@ def row_statistics(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     single aggregate (no long form needed when only totals are wanted)."""
     infos = column_infos(df, columns)
     zero_terms = [cells.is_zero(col(i.name), i.data_type).cast("long") for i in infos]
-    zeros_per_row = F.lit(0).cast("long")
-    for z in zero_terms:
-        zeros_per_row = zeros_per_row + z
+    zeros_per_row = cells.total(zero_terms)
     return df.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(incomplete_flag(df, columns)).alias("incomplete_rows"),

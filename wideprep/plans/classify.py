@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wideprep.functions.cells import col
-from wideprep.plans.preprocess import Prepared
+from wideprep.plans.preprocess import Prepared, assembled_columns, invalid_feature
 
 
 @dataclass
@@ -67,17 +67,19 @@ def train_and_evaluate(prepared: Prepared, key: str, path: str) -> Trained:
     return Trained(full, path, report)
 
 
-def classify(path: str, df: DataFrame, key: str) -> DataFrame:
+def classify(path: str, df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Label new rows with the saved stages and classifier:
-    ``(key, predicted_label, probability of that label)``. Rows with a null
-    or NaN feature are left out by the assembler stage."""
+    ``(key, predicted_label, probability of that label)``, and the rows set aside
+    for a null or NaN feature."""
     model = PipelineModel.load(path)
+    set_aside = df.filter(invalid_feature(df, assembled_columns(model)))
     out = model.transform(df)
     from pyspark.ml.functions import vector_to_array
 
     prob = vector_to_array("probability")
-    return out.select(
+    labelled = out.select(
         col(key),
         F.col("prediction").alias("predicted_label"),
         F.element_at(prob, F.col("prediction").cast("int") + 1).alias("probability"),
     )
+    return labelled, set_aside

@@ -17,16 +17,17 @@ a single ``select``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, VectorAssembler, VectorIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wideprep.functions import cells
 from wideprep.functions.cells import col
 from wideprep.operators import features as V
-from wideprep.operators.columns import ColumnMapper, NullColumnsRemover
+from wideprep.operators.columns import ColumnMapper, ColumnSelector, NullColumnsRemover
 from wideprep.sources import sinks
 
 
@@ -44,10 +45,17 @@ class PreparedStages:
 
     def input_columns(self) -> list[str]:
         """Feature columns learned by the assembler, in vector order."""
-        for stage in self.vector.stages:
-            if isinstance(stage, V.AssemblerModel):
-                return stage.getInputCols()
-        raise ValueError("no assembler among the vector stages")
+        return assembled_columns(self.vector)
+
+
+def assembled_columns(model: PipelineModel) -> list[str]:
+    """The feature columns that a fitted pipeline, or one inside it, assembles."""
+    for stage in model.stages:
+        if isinstance(stage, V.AssemblerModel):
+            return stage.getInputCols()
+        if isinstance(stage, PipelineModel):
+            return assembled_columns(stage)
+    raise ValueError("no assembler among the stages")
 
 
 def vector_pipeline(label: str = "y", keys: Sequence[str] = (), remove_null_columns: bool = True) -> Pipeline:
@@ -60,6 +68,16 @@ def vector_pipeline(label: str = "y", keys: Sequence[str] = (), remove_null_colu
     return Pipeline(stages=stages)
 
 
+def fit_vector_stages(df: DataFrame, label: str = "y", keys: Sequence[str] = (), remove_null_columns: bool = True) -> PipelineModel:
+    """The fitted vector stages, asking later tables for the features alone."""
+    model = vector_pipeline(label, keys, remove_null_columns).fit(df)
+    used = {label, *keys, *PreparedStages(model, None).input_columns()}
+    for stage in model.stages:
+        if isinstance(stage, ColumnSelector):
+            stage.setOutputColumns([c for c in stage.getOutputColumns() if c in used])
+    return model
+
+
 def feature_pipeline(max_categories: int = 1, scale: bool = False, handle_invalid: str = "keep") -> Pipeline:
     """Unfitted feature stages: indexing when ``max_categories > 1``, then
     scaling when ``scale``. With neither it is the identity.
@@ -83,7 +101,7 @@ def fit_stages(
 ) -> PreparedStages:
     """Fit the vector stages on ``df`` and the feature stages on its
     assembled rows (without null labels when ``drop_unlabeled``)."""
-    vector = vector_pipeline(label, keys, remove_null_columns).fit(df)
+    vector = fit_vector_stages(df, label, keys, remove_null_columns)
     if max_categories <= 1 and not scale:
         return PreparedStages(vector, None)
     assembled = vector.transform(df)
@@ -100,34 +118,33 @@ def save_prepared(stages: PreparedStages, name: str) -> list[str]:
     saved = [sinks.save_stages(stages.vector, f"{name}-vector")]
     if stages.features is not None:
         saved.append(sinks.save_stages(stages.features, f"{name}-scaled"))
+    parts = SparkSession.active().createDataFrame([(len(saved) > 1,)], "scaled boolean")
+    parts.write.mode("overwrite").parquet(f"{name}-vector/parts")
     return saved
 
 
-def load_prepared(name: str, scaled: bool = True) -> PreparedStages:
-    """Load stages saved with :func:`save_prepared`; ``scaled=False`` when
-    only the vector stages were saved."""
+def load_prepared(name: str) -> PreparedStages:
+    """Load stages saved with :func:`save_prepared`. The first set says whether there is
+    a second; one left over from an earlier save isn't read."""
     vector = sinks.load_stages(f"{name}-vector")
-    features = sinks.load_stages(f"{name}-scaled") if scaled else None
-    return PreparedStages(vector, features)
+    scaled = SparkSession.active().read.parquet(f"{name}-vector/parts").first()["scaled"]
+    return PreparedStages(vector, sinks.load_stages(f"{name}-scaled") if scaled else None)
 
 
 def invalid_feature(df: DataFrame, inputs: Sequence[str]) -> Column:
     """True when a row holds a null or NaN in any of ``inputs``."""
-    out = F.lit(False)
-    for name in inputs:
-        v = col(name).cast("double")
-        out = out | v.isNull() | F.isnan(v)
-    return out
+    return cells.any_true([cells.invalid_number(col(name)) for name in inputs])
 
 
 @dataclass
 class Prepared:
-    """Output of :func:`preprocess`."""
+    """Output of :func:`preprocess`. ``lines_set_aside``: malformed lines of CSV exports."""
 
     points: DataFrame
     set_aside: DataFrame
     stages: PreparedStages
     output: str | None
+    lines_set_aside: DataFrame | None = None
 
 
 def preprocess(
@@ -227,7 +244,7 @@ def preprocess_one_hot(
     most ``max_categories`` values) are one-hot encoded and the others
     scaled, for linear models."""
     keys = [key] if key else []
-    vector = vector_pipeline(label, keys, remove_null_columns).fit(df)
+    vector = fit_vector_stages(df, label, keys, remove_null_columns)
     assembled = vector.transform(df.filter(col(label).isNotNull()))
     names = [s for s in vector.stages if isinstance(s, V.AssemblerModel)][0].getInputCols()
     features = one_hot_stages(assembled, names, max_categories)
@@ -248,15 +265,14 @@ def preprocess_csv(
     staging: str,
     label: str = "y",
     key: str | None = None,
-    min_fields: int | None = None,
     sep: str = ",",
     **options,
 ) -> Prepared:
-    """:func:`preprocess` over a folder of CSV exports: lines with fewer than
-    ``min_fields`` fields are set aside, the typed table is written once to
+    """:func:`preprocess` over a folder of CSV exports: lines with fewer
+    fields than the header are set aside, the typed table is written once to
     ``staging`` and the fits read it from there."""
     from wideprep.sources import csv as CSV
 
-    parsed = CSV.csv_scan(spark, path, sep=sep, min_fields=min_fields)
+    parsed = CSV.csv_scan(spark, path, sep=sep, whole_lines=True)
     table = CSV.materialize(parsed.table.drop("file_path"), staging)
-    return preprocess(table, label, key, **options)
+    return replace(preprocess(table, label, key, **options), lines_set_aside=parsed.quarantine)

@@ -312,9 +312,9 @@ def labeled_points_long_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def vector_prep(spark: SparkSession, folder: str) -> DataFrame:
     """First preparation stage on samples: drop null columns, assemble."""
-    pipe = PP.vector_pipeline(LABEL, [KEY], remove_null_columns=True)
     df = _samples(spark, folder)
-    return _arrays(pipe.fit(df).transform(df).select(KEY, LABEL, "features"), "features")
+    fitted = PP.fit_vector_stages(df, LABEL, [KEY])
+    return _arrays(fitted.transform(df).select(KEY, LABEL, "features"), "features")
 
 
 def feature_prep(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,7 +433,9 @@ def classify_new_samples(spark: SparkSession, folder: str) -> DataFrame:
     prepared = _prepared_points(spark, folder)
     path = W.output_path(spark, "models", "samples")
     K.train_and_evaluate(prepared, KEY, path)
-    return K.classify(path, _unlabeled(spark, folder), KEY)
+    labelled, set_aside = K.classify(path, _unlabeled(spark, folder), KEY)
+    _quarantine(spark, set_aside, "classify_new_samples")
+    return labelled
 
 
 # CSV lines -------------------------------------------------------------------
@@ -460,22 +462,21 @@ def csv_from_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.table
 
 
+def _whole_lines(spark: SparkSession, folder: str) -> CSV.ParsedCsv:
+    lines = W.table(spark, folder, "csv_lines")
+    return CSV.parse_lines(lines, "line", header_line=_header(lines), carry=["file_name", "line_no"], whole_lines=True)
+
+
 def csv_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV exports as a typed table; short lines quarantined."""
-    lines = W.table(spark, folder, "csv_lines")
-    parsed = CSV.parse_lines(
-        lines, "line", header_line=_header(lines), min_fields=CSV_FIELDS, carry=["file_name", "line_no"]
-    )
+    parsed = _whole_lines(spark, folder)
+    _quarantine(spark, parsed.quarantine, "csv_to_table")
     return parsed.table.drop("file_name", "line_no")
 
 
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the CSV exports set aside as malformed, with file and line."""
-    lines = W.table(spark, folder, "csv_lines")
-    parsed = CSV.parse_lines(
-        lines, "line", header_line=_header(lines), min_fields=CSV_FIELDS, carry=["file_name", "line_no"]
-    )
-    return parsed.quarantine
+    return _whole_lines(spark, folder).quarantine
 
 
 def relabel_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -505,7 +506,7 @@ def pipeline_persist(spark: SparkSession, folder: str) -> DataFrame:
     stages = PP.fit_stages(_samples(spark, folder), LABEL, [KEY], False, False, 1)
     name = W.output_path(spark, "stages", "vector-only")
     saved = PP.save_prepared(stages, name)
-    loaded = PP.load_prepared(name, scaled=len(saved) > 1)
+    loaded = PP.load_prepared(name)
     scored, _ = PP.score(loaded, _unlabeled(spark, folder), KEY)
     return _arrays(scored, "features")
 

@@ -130,13 +130,15 @@ def parse_lines(
     schema: T.StructType | None = None,
     min_fields: int | None = None,
     carry: Sequence[str] = (),
+    whole_lines: bool = False,
 ) -> ParsedCsv:
     """Parse a column of CSV lines into a typed table.
 
     ``header_line`` defaults to the first line of ``lines``. With
     ``header=False`` the first line is data and fields are named ``_c0``,
     ``_c1``, ... With ``min_fields`` lines holding fewer fields go to the
-    quarantine instead of the table. ``carry`` columns (file, line number) are
+    quarantine instead of the table; ``whole_lines`` asks for as many as the header
+    has. ``carry`` columns (file, line number) are
     kept in the quarantine and, when ``carry_into_table`` is wanted, can be
     selected from ``table`` too.
     """
@@ -156,6 +158,8 @@ def parse_lines(
         names = [f"_c{i}" for i in range(len(header_names(header_line, sep)))]
     if header:
         cleaned = cleaned.filter(F.col("__line") != F.lit(header_line))
+    if whole_lines:
+        min_fields = len(names)
     counted = cleaned.withColumn("__fields", field_count(F.col("__line"), sep).cast("int"))
     if min_fields is not None:
         good = counted.filter(F.col("__fields") >= min_fields)
@@ -189,12 +193,15 @@ def csv_scan(
     header: bool = True,
     schema: T.StructType | None = None,
     min_fields: int | None = None,
+    whole_lines: bool = False,
 ) -> ParsedCsv:
     """Read a folder of CSV files by path: header (on by default) and inferred
     types unless ``schema`` is given; the separator and header options are
     honoured. Repeated header lines and blank lines are skipped."""
     lines = read_text(spark, path, with_file=True)
-    return parse_lines(lines, "value", sep, header, schema=schema, min_fields=min_fields, carry=["file_path"])
+    return parse_lines(
+        lines, "value", sep, header, schema=schema, min_fields=min_fields, carry=["file_path"], whole_lines=whole_lines
+    )
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
