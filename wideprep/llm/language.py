@@ -22,7 +22,7 @@ TRAINING_TEXTS = 4000
 #: N-grams of a text overlap, so they count as evidence of at most so many.
 EVIDENCE = 60.0
 #: Characters scored at a time; longer texts are scored in parts that overlap.
-CHARACTERS = 1 << 20
+CHARACTERS = 1 << 18
 UNKNOWN = "und"
 
 

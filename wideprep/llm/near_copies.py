@@ -32,7 +32,7 @@ WINDOW = 5
 SKETCHES = 10
 SIMILARITY = 0.8
 #: Words sketched at a time, to bound a task's memory.
-BATCH_WORDS = 1 << 20
+BATCH_WORDS = 1 << 18
 
 
 def sketches(texts: Sequence[list[str]], count: int = SKETCHES) -> np.ndarray:

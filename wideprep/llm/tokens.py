@@ -28,6 +28,8 @@ PLAIN = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 # Longest piece kept: longer ones hardly repeat and would fill memory.
 LONGEST_KEPT = 64
+#: Pieces that a worker keeps, at about 200 bytes each.
+KEPT_PIECES = 500_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -54,7 +56,7 @@ class PieceIds(dict):
     """Piece to its ids, as little-endian unsigned 32-bit integers; missing pieces
     are encoded on demand. At ``limit`` pieces the cache starts anew."""
 
-    def __init__(self, path: str, limit: int = 1_400_000):
+    def __init__(self, path: str, limit: int = KEPT_PIECES):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -99,6 +101,6 @@ class PieceIds(dict):
 
 
 @lru_cache(maxsize=2)
-def piece_ids(path: str) -> PieceIds:
+def piece_ids(path: str, limit: int = KEPT_PIECES) -> PieceIds:
     """The worker's cache for a tokenizer file; it lasts from task to task."""
-    return PieceIds(path)
+    return PieceIds(path, limit)

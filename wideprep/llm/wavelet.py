@@ -23,6 +23,8 @@ from wideprep.plans.workspace import run_path
 BLOCK = 64
 #: A shard is closed after the document that brings it to so many tokens.
 SHARD_TOKENS = 1 << 21
+#: Pieces whose ids a worker keeps; writing shards has the memory for many.
+KEPT_PIECES = 1_400_000
 
 
 class WaveletMatrix:
@@ -146,7 +148,7 @@ def write_shards(
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache = piece_ids(tokenizer_path(name, folder))
+        cache = piece_ids(tokenizer_path(name, folder), KEPT_PIECES)
         shard, doc_ids, found, size = 0, [], [], 0
 
         def closed() -> pd.DataFrame:
