@@ -214,3 +214,32 @@ def test_plans_hold_no_python_udf(spark):
     df = csv_frame(spark, F3)
     plan = P.table_summary(df, "y")._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_summaries_explode_each_column_once(spark):
+    from pyspark.sql import functions as F
+
+    df = csv_frame(spark, F3)
+    for found in (P.table_summary(df, "y"), G.grouped_summary(df, F.col("A"), "a", "y")):
+        assert found._jdf.queryExecution().executedPlan().toString().count("Generate posexplode") == 1
+
+
+def test_grouped_summary_equals_summary_of_each_group(spark):
+    schema = "g string, n int, v double, y int"
+    rows = [("a", 1, 0.5, 1), ("a", 3, None, 2), (None, 0, 2.0, None), (None, 0, 0.0, 1), ("b", None, float("nan"), None)]
+    grouped = {r.k: r.asDict() for r in G.grouped_summary(spark.createDataFrame(rows, schema), P.col("g"), "k").collect()}
+    assert len(grouped) == 3
+    for g, found in grouped.items():
+        part = spark.createDataFrame([r for r in rows if r[0] == g], schema)
+        assert {"k": g} | P.table_summary(part).first().asDict() == found
+    assert (grouped[None]["row_count"], grouped[None]["labeled_rows"], grouped[None]["zero_count"]) == (2, 1, 3)
+
+
+def test_many_classes_rank_in_several_tasks(spark):
+    labels = [i // 2 if i % 5 else i for i in range(6000)] + [None]
+    df = spark.createDataFrame([(x,) for x in labels], "y int")
+    counts = {x: labels.count(x) for x in {*labels[:40], None}}
+    rows = P.class_sizes(df).collect()
+    assert [r["rank"] for r in rows] == list(range(1, len({*labels}) + 1))
+    assert [(-r.row_count, r.label is None, r.label or 0) for r in rows] == sorted((-r.row_count, r.label is None, r.label or 0) for r in rows)
+    assert all(r.row_count == counts[r.label] for r in rows if r.label in counts)

@@ -54,50 +54,19 @@ def grouped_summary(
     """The one-row table summary computed for every group: the key, then the
     fields of :func:`wideprep.operators.profile.table_summary`."""
     infos = P.column_infos(df, columns)
-    n = len(infos)
     partials = P.column_partials(df, columns, group_by=[key])
-    cols = partials.filter(F.col("pos") < n).withColumn("min_str", F.lit(None).cast("string"))
-    cols = cols.withColumn("max_str", F.lit(None).cast("string"))
-    rendered = P._render(cols, infos)
-    per_kind = rendered.groupBy(F.col("_g0").alias(key_name)).agg(
-        *[F.count_if(F.col("kind") == k).alias(f"_k{k}") for k in P.KINDS],
-        F.count_if(F.col("null_count") > 0).alias("columns_with_nulls"),
-        F.sum("zero_count").cast("long").alias("zero_count"),
-    )
-    rows = partials.filter(F.col("pos") == n).select(
-        F.col("_g0").alias(key_name),
-        F.col("rows").cast("long").alias("row_count"),
-        F.col("null_count").cast("long").alias("incomplete_rows"),
-    )
+    found = P.summary_fields(partials, infos, ["_g0"]).withColumnRenamed("_g0", key_name)
     if P._label_type(df, label) is not None:
         counts = P.class_counts(df, label, group_by=[key])
+        has_label = F.col("label").isNotNull()
         labels = counts.groupBy(F.col("_g0").alias(key_name)).agg(
-            F.count_if(F.col("label").isNotNull()).cast("long").alias("class_count"),
-            F.coalesce(F.sum(F.when(F.col("label").isNotNull(), F.col("row_count"))), F.lit(0))
-            .cast("long")
-            .alias("labeled_rows"),
+            F.count_if(has_label).alias("class_count"),
+            F.coalesce(F.sum(F.when(has_label, F.col("row_count"))), F.lit(0)).cast("long").alias("labeled_rows"),
         )
+        found = _null_safe_join(found, labels, key_name)
     else:
-        labels = rows.select(
-            key_name, F.lit(0).cast("long").alias("class_count"), F.lit(0).cast("long").alias("labeled_rows")
-        )
-    joined = _null_safe_join(_null_safe_join(rows, per_kind, key_name), labels, key_name)
-    cells_total = (F.col("row_count") * F.lit(n)).cast("double")
-    return joined.select(
-        key_name,
-        "row_count",
-        F.lit(n).cast("long").alias("column_count"),
-        F.col("_kB").cast("long").alias("boolean_columns"),
-        F.col("_kI").cast("long").alias("integer_columns"),
-        F.col("_kR").cast("long").alias("real_columns"),
-        F.col("_kO").cast("long").alias("other_columns"),
-        F.col("columns_with_nulls").cast("long"),
-        "incomplete_rows",
-        "zero_count",
-        "class_count",
-        "labeled_rows",
-        F.try_divide(F.col("zero_count").cast("double"), cells_total).alias("zero_fraction"),
-    )
+        found = found.withColumns({c: F.lit(0).cast("long") for c in ("class_count", "labeled_rows")})
+    return found.select(key_name, *P.SUMMARY_COLUMNS)
 
 
 def grouped_class_sizes(df: DataFrame, key: Column, key_name: str, label: str = "y") -> DataFrame:

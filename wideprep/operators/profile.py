@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from wideprep.functions import cells
 from wideprep.functions.cells import col
 from wideprep.functions import longform as LF
+from wideprep.plans.workspace import shared_dir
 
 PROFILE_COLUMNS = [
     "position",
@@ -197,7 +198,7 @@ def text_extremes(
 
 
 def _lookup(values: Sequence, index: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(v) for v in values]), index + 1)
+    return F.get(F.array(*[F.lit(v) for v in values]), index)
 
 
 def _render(partials: DataFrame, infos: list[ColumnInfo]) -> DataFrame:
@@ -237,7 +238,6 @@ def profile_from_partials(
     df: DataFrame,
     partials: DataFrame,
     columns: Sequence[str] | None = None,
-    with_text: bool = True,
 ) -> DataFrame:
     """Column profile (one row per column, empty tables included) from the
     partials of :func:`column_partials` without groups."""
@@ -247,7 +247,7 @@ def profile_from_partials(
     # positions (a range sized by the schema, not the data).
     positions = df.sparkSession.range(n).select(F.col("id").cast("int").alias("pos"))
     merged = positions.join(F.broadcast(partials.filter(F.col("pos") < n)), "pos", "left")
-    extremes = text_extremes(df, columns) if with_text else None
+    extremes = text_extremes(df, columns)
     if extremes is not None:
         merged = merged.join(F.broadcast(extremes), "pos", "left")
     else:
@@ -396,11 +396,21 @@ def class_counts(df: DataFrame, label: str = "y", group_by: Sequence[Column] = (
 
 def rank_classes(counts: DataFrame) -> DataFrame:
     """``(label, row_count, rank)`` from ``(label, row_count)``, largest
-    first, ties by label ascending, null last. The window's single partition
-    holds one row per class, so its size is bounded by the labels, not the
-    table."""
-    rank = F.row_number().over(Window.orderBy(F.desc("row_count"), F.asc_nulls_last("label")))
-    return counts.select("label", F.col("row_count").cast("long"), rank.alias("rank")).orderBy("rank")
+    first, ties by label ascending, null last.
+
+    The classes are dealt over tasks in this order and checkpointed; each part
+    is then ranked by itself, from where the parts before it end. So a label
+    with nearly as many values as rows ranks in many tasks."""
+    shared_dir(counts.sparkSession)
+    order = [F.desc("row_count"), F.asc_nulls_last("label")]
+    dealt = counts.select("label", F.col("row_count").cast("long")).repartitionByRange(*order)
+    dealt = dealt.withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = dealt.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    parts = parts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    ranked = dealt.withColumn("_inside", inside).join(F.broadcast(parts), "_part")
+    return ranked.select("label", "row_count", (F.col("_before") + F.col("_inside")).cast("int").alias("rank")).orderBy("rank")
 
 
 def class_sizes(df: DataFrame, label: str = "y") -> DataFrame:
@@ -444,55 +454,49 @@ def label_coverage(df: DataFrame, label: str = "y") -> DataFrame:
     return label_statistics(df, label).withColumn("covered", F.col("labeled_rows") == F.col("row_count"))
 
 
-def summary_from_parts(profile: DataFrame, rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """The one-row table summary from a column profile, a one-row frame with
-    row_count and incomplete_rows, and a one-row label statistics frame. All
-    three inputs are tiny."""
-    per_kind = profile.agg(
-        F.count(F.lit(1)).alias("column_count"),
-        *[F.count_if(F.col("kind") == k).alias(f"_k{k}") for k in KINDS],
-        F.count_if(F.col("null_count") > 0).alias("columns_with_nulls"),
-        F.coalesce(F.sum("zero_count"), F.lit(0)).cast("long").alias("zero_count"),
-    )
-    joined = per_kind.crossJoin(rows.select("row_count", "incomplete_rows")).crossJoin(
-        labels.select("class_count", "labeled_rows")
+def summary_fields(partials: DataFrame, infos: list[ColumnInfo], groups: Sequence[str] = ()) -> DataFrame:
+    """The fields of :func:`table_summary` that don't depend on the label, from
+    the partials of :func:`column_partials`: one row, or one per group.
+
+    One aggregate reads the entries of the columns and that of the rows, so
+    the pass behind the partials runs once."""
+    n = len(infos)
+    of_rows = F.col("pos") == n
+    no_text = F.lit(None).cast("string")
+    rendered = _render(partials.withColumns({"min_str": no_text, "max_str": no_text}), infos)
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+    kinds = {"boolean_columns": "B", "integer_columns": "I", "real_columns": "R"}
+    found = rendered.groupBy(*groups).agg(
+        total(F.when(of_rows, F.col("rows"))).alias("row_count"),
+        total(F.when(of_rows, F.col("null_count"))).alias("incomplete_rows"),
+        total(F.when(~of_rows, F.col("zero_count"))).alias("zero_count"),
+        F.count_if(~of_rows & (F.col("null_count") > 0)).alias("columns_with_nulls"),
+        *[F.count_if(~of_rows & (F.col("kind") == k)).alias(name) for name, k in kinds.items()],
     )
-    cells_total = (F.col("row_count") * F.col("column_count")).cast("double")
-    return joined.select(
-        F.col("row_count").cast("long"),
-        F.col("column_count").cast("long"),
-        F.col("_kB").cast("long").alias("boolean_columns"),
-        F.col("_kI").cast("long").alias("integer_columns"),
-        F.col("_kR").cast("long").alias("real_columns"),
-        F.col("_kO").cast("long").alias("other_columns"),
-        F.col("columns_with_nulls").cast("long"),
-        F.col("incomplete_rows").cast("long"),
-        "zero_count",
-        F.col("class_count").cast("long"),
-        F.col("labeled_rows").cast("long"),
-        F.try_divide(F.col("zero_count").cast("double"), cells_total).alias("zero_fraction"),
+    others = F.lit(n) - F.col("boolean_columns") - F.col("integer_columns") - F.col("real_columns")
+    cell_count = (F.col("row_count") * n).cast("double")
+    return found.withColumns(
+        {
+            "column_count": F.lit(n).cast("long"),
+            "other_columns": others.cast("long"),
+            "zero_fraction": F.try_divide(F.col("zero_count").cast("double"), cell_count),
+        }
     )
 
 
-def rows_from_partials(partials: DataFrame, n_columns: int) -> DataFrame:
-    """One row (row_count, incomplete_rows) from the row-level partial entry;
-    zero rows when the table is empty, so callers should left-join or coalesce."""
-    entry = partials.filter(F.col("pos") == n_columns)
-    return entry.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("row_count"),
-        F.coalesce(F.sum("null_count"), F.lit(0)).cast("long").alias("incomplete_rows"),
-    )
+def summary_from_partials(partials: DataFrame, infos: list[ColumnInfo], labels: DataFrame) -> DataFrame:
+    """:func:`table_summary` from partials and one-row label statistics."""
+    return summary_fields(partials, infos).crossJoin(labels.select("class_count", "labeled_rows")).select(SUMMARY_COLUMNS)
 
 
 def table_summary(df: DataFrame, label: str = "y", columns: Sequence[str] | None = None) -> DataFrame:
     """The whole-table profile in one row: row_count, column_count, the column
     count of each kind, columns_with_nulls, incomplete_rows, zero_count,
     class_count, labeled_rows and zero_fraction."""
-    infos = column_infos(df, columns)
-    partials = column_partials(df, columns)
-    profile = profile_from_partials(df, partials, columns, with_text=False)
-    rows = rows_from_partials(partials, len(infos))
-    return summary_from_parts(profile, rows, label_statistics(df, label))
+    return summary_from_partials(column_partials(df, columns), column_infos(df, columns), label_statistics(df, label))
 
 
 def column_quantiles(

@@ -24,7 +24,8 @@ from wideprep.sources import csv as CSV
 
 @dataclass
 class Exploration:
-    """Results of :func:`explore`; all small DataFrames."""
+    """Results of :func:`explore`. All are small but the class sizes, which have a
+    row for each value of the label."""
 
     preview: DataFrame
     profile: DataFrame
@@ -48,7 +49,6 @@ def explore(
     infos = P.column_infos(df)
     partials = P.column_partials(df).checkpoint(eager=True)
     profile = P.profile_from_partials(df, partials).checkpoint(eager=True)
-    rows = P.rows_from_partials(partials, len(infos))
     if label and label in df.columns:
         counts = P.class_counts(df, label).checkpoint(eager=True)
         labels = P.label_statistics_from_counts(counts)
@@ -56,18 +56,21 @@ def explore(
     else:
         labels = P.label_statistics(df, "")
         classes = P.class_sizes(df, "")
-    summary = P.summary_from_parts(profile, rows, labels)
+    summary = P.summary_from_partials(partials, infos, labels)
     shown = C.preview(df, label, order_by, preview_rows, preview_width)
     return Exploration(shown, profile, summary, classes)
 
 
 def write_exploration(result: Exploration, folder: str) -> dict[str, str]:
     """Write the four results as Parquet tables under ``folder`` (replacing
-    earlier ones); returns their paths. All four are small."""
+    earlier ones); returns their paths. All but the class sizes are small and
+    go to one file each."""
     paths = {}
     for name in ("preview", "profile", "summary", "class_sizes"):
         path = posixpath.join(folder, name)
-        getattr(result, name).coalesce(1).write.mode("overwrite").parquet(path)
+        found = getattr(result, name)
+        found = found if name == "class_sizes" else found.coalesce(1)
+        found.write.mode("overwrite").parquet(path)
         paths[name] = path
     return paths
 

@@ -94,19 +94,15 @@ def _merge_classes(parts: DataFrame) -> DataFrame:
     return parts.groupBy("label").agg(F.sum("row_count").alias("row_count"))
 
 
-def _rank_classes(counts: DataFrame) -> DataFrame:
-    return P.rank_classes(counts)
-
-
 def profile_batch_handler(
     schema: T.StructType, tables: ProfileTables, label: str | None = "y"
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function maintaining profile, summary and class
     sizes for rows of ``schema``."""
-    names = schema.fieldNames()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
         cols, classes = _batch_partials(batch, label)
         if batch_id > 0:
             prev_cols = spark.read.parquet(tables.state_version("cols", batch_id - 1))
@@ -115,10 +111,11 @@ def profile_batch_handler(
             classes = classes.unionByName(prev_classes.select(classes.columns))
         merged_cols = _merge_cols(cols).coalesce(1)
         merged_cols.write.mode("overwrite").parquet(tables.state_version("cols", batch_id))
-        _merge_classes(classes).coalesce(1).write.mode("overwrite").parquet(tables.state_version("classes", batch_id))
+        _merge_classes(classes).write.mode("overwrite").parquet(tables.state_version("classes", batch_id))
+        batch.unpersist()
         state_cols = spark.read.parquet(tables.state_version("cols", batch_id))
         state_classes = spark.read.parquet(tables.state_version("classes", batch_id))
-        write_results(spark, schema, state_cols, state_classes, tables, label is not None and label in names)
+        write_results(spark, schema, state_cols, state_classes, tables)
 
     return handle
 
@@ -129,7 +126,6 @@ def write_results(
     state_cols: DataFrame,
     state_classes: DataFrame,
     tables: ProfileTables,
-    has_label: bool,
 ) -> None:
     """Render state into the profile, summary and class-size tables."""
     empty = spark.createDataFrame([], schema)
@@ -137,7 +133,7 @@ def write_results(
     infos = P.column_infos(empty)
     positions = spark.range(n).select(F.col("id").cast("int").alias("pos"))
     merged = positions.join(F.broadcast(state_cols.filter(F.col("pos") < n)), "pos", "left")
-    rendered = P._render(merged, infos, spark.conf.get("spark.sql.session.timeZone"))
+    rendered = P._render(merged, infos)
     profile = rendered.select(
         "position",
         "column_name",
@@ -150,19 +146,9 @@ def write_results(
         F.coalesce("zero_count", F.lit(0)).cast("long").alias("zero_count"),
     )
     profile.coalesce(1).write.mode("overwrite").parquet(tables.profile)
-    profile = spark.read.parquet(tables.profile)
-    rows = P.rows_from_partials(state_cols, n)
-    if has_label:
-        labels = state_classes.agg(
-            F.count_if(F.col("label").isNotNull()).cast("long").alias("class_count"),
-            F.coalesce(F.sum(F.when(F.col("label").isNotNull(), F.col("row_count"))), F.lit(0))
-            .cast("long")
-            .alias("labeled_rows"),
-        )
-    else:
-        labels = spark.createDataFrame([(0, 0)], "class_count bigint, labeled_rows bigint")
-    P.summary_from_parts(profile, rows, labels).coalesce(1).write.mode("overwrite").parquet(tables.summary)
-    _rank_classes(state_classes).coalesce(1).write.mode("overwrite").parquet(tables.class_sizes)
+    labels = P.label_statistics_from_counts(state_classes)
+    P.summary_from_partials(state_cols, infos, labels).coalesce(1).write.mode("overwrite").parquet(tables.summary)
+    P.rank_classes(state_classes).write.mode("overwrite").parquet(tables.class_sizes)
 
 
 def start_profile(
@@ -188,7 +174,9 @@ def start_class_sizes(stream: DataFrame, output: str, checkpoint: str, label: st
     counts = stream.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("row_count"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _rank_classes(batch).coalesce(1).write.mode("overwrite").parquet(output)
+        batch = batch.persist()
+        P.rank_classes(batch).write.mode("overwrite").parquet(output)
+        batch.unpersist()
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
