@@ -26,7 +26,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wideprep.functions import cells
@@ -39,7 +39,7 @@ from wideprep.operators import profile as P
 _SCREEN_RSD = 0.01
 _SCREEN_REGISTERS = 2**14
 # Spark switches from linear counting to the bias-corrected estimate above
-# this value for 14-bit precision; beyond it the screen proves nothing.
+# this value for 14-bit precision; beyond it the screen allows for its error.
 _SCREEN_LINEAR_LIMIT = 11500
 
 
@@ -74,24 +74,21 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
     )
 
 
-def _screen_bound(k: int) -> float | None:
-    """Largest HLL++ estimate a column with at most ``k`` values can get, or
-    None when ``k`` is too large for the linear-counting bound."""
+def _screen_bound(k: int) -> float:
+    """Largest HLL++ estimate that a column with at most ``k`` values gets:
+    certain while the estimate counts linearly, beyond that ``k`` and ten
+    standard errors."""
     m = _SCREEN_REGISTERS
-    if k >= m:
-        return None
-    bound = -m * math.log(1.0 - k / m)
-    return bound + 1.0 if bound + 1.0 < _SCREEN_LINEAR_LIMIT else None
+    linear = 1.0 - m * math.log(1.0 - k / m) if k < m else math.inf
+    return linear if linear < _SCREEN_LINEAR_LIMIT else k * (1 + 10 * _SCREEN_RSD)
 
 
 def screen_candidates(df: DataFrame, columns: Sequence[str] | None, k: int) -> list[int]:
     """Positions of the columns that may have at most ``k`` distinct values.
     Every column with at most ``k`` values is among them (see module doc);
     only one row per column reaches the driver."""
-    infos, long_form = _hash_long_form(df, columns)
+    _, long_form = _hash_long_form(df, columns)
     bound = _screen_bound(k)
-    if bound is None:
-        return [i.position for i in infos]
     est = long_form.groupBy("pos").agg(F.approx_count_distinct("h", _SCREEN_RSD).alias("est"))
     return sorted(r["pos"] for r in est.filter(F.col("est") <= bound).select("pos").collect())
 
@@ -115,19 +112,18 @@ def value_counts(df: DataFrame, columns: Sequence[str], positions: Sequence[int]
 def low_cardinality_values(df: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
     """``(pos, column_name, value, row_count, distinct_count)`` for every
     column with at most ``k`` distinct non-null values (exact)."""
-    candidates = screen_candidates(df, columns, k)
-    counts = value_counts(df, columns, candidates)
-    per_column = counts.groupBy("pos").agg(F.count(F.lit(1)).alias("distinct_count"))
-    small = per_column.filter(F.col("distinct_count") <= k)
-    return counts.join(F.broadcast(small), "pos")
+    counts = value_counts(df, columns, screen_candidates(df, columns, k))
+    # The screen leaves columns with little more than k values, which bounds the window.
+    values = F.count(F.lit(1)).over(Window.partitionBy("pos"))
+    return counts.withColumn("distinct_count", values).filter(F.col("distinct_count") <= k)
 
 
 def distinct_counts_up_to(df: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
     """``(pos, column_name, distinct_count)`` for the columns with at most
     ``k`` distinct non-null values."""
-    return low_cardinality_values(df, columns, k).groupBy("pos", "column_name").agg(
-        F.first("distinct_count").cast("long").alias("distinct_count")
-    )
+    counts = value_counts(df, columns, screen_candidates(df, columns, k))
+    found = counts.groupBy("pos", "column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+    return found.filter(F.col("distinct_count") <= k)
 
 
 def category_threshold_sweep(df: DataFrame, columns: Sequence[str], thresholds: Sequence[int]) -> DataFrame:
