@@ -8,10 +8,10 @@ Two fitted stage sets, saved and reloaded as ``PipelineModel`` folders:
 * the *feature* stages index slots with at most ``max_categories`` distinct
   values (0 first, then ascending) and min-max scale every slot to [0, 1].
 
-Fitting reads the table once for the null columns, then the assembled
-vectors once per learning stage (indexer, scaler); the transform and the
-LIBSVM write are one more pass with no shuffle. Every stage is a JVM stage or
-a single ``select``.
+The table is read once for the null columns and once to assemble its vectors,
+which are stored in the shared folder. The learning stages (indexer, scaler),
+the LIBSVM write and the result read them from there. Every stage is a JVM
+stage or a single ``select``.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from wideprep.functions import cells
 from wideprep.functions.cells import col
 from wideprep.operators import features as V
 from wideprep.operators.columns import ColumnMapper, ColumnSelector, NullColumnsRemover
+from wideprep.plans.workspace import stored
 from wideprep.sources import sinks
 
 
@@ -104,12 +105,18 @@ def fit_stages(
     vector = fit_vector_stages(df, label, keys, remove_null_columns)
     if max_categories <= 1 and not scale:
         return PreparedStages(vector, None)
-    assembled = vector.transform(df)
-    if drop_unlabeled and label in assembled.columns:
-        assembled = assembled.filter(col(label).isNotNull())
+    if drop_unlabeled and label in df.columns:
+        df = df.filter(col(label).isNotNull())
+    assembled = stored(vector.transform(df).select("features"))
+    return PreparedStages(vector, fit_feature_stages(assembled, scale, max_categories, handle_invalid))
+
+
+def fit_feature_stages(assembled: DataFrame, scale: bool, max_categories: int, handle_invalid: str = "keep") -> PipelineModel | None:
+    """The feature stages fitted on assembled rows; None when both are off."""
+    if max_categories <= 1 and not scale:
+        return None
     V.require_rows(assembled, "category maps and ranges")
-    features = feature_pipeline(max_categories, scale, handle_invalid).fit(assembled)
-    return PreparedStages(vector, features)
+    return feature_pipeline(max_categories, scale, handle_invalid).fit(assembled)
 
 
 def save_prepared(stages: PreparedStages, name: str) -> list[str]:
@@ -167,10 +174,11 @@ def preprocess(
     output.
     """
     keys = [key] if key else []
-    stages = fit_stages(df, label, keys, remove_null_columns, scale, max_categories)
-    inputs = stages.input_columns()
-    set_aside = df.filter(col(label).isNull() | invalid_feature(df, inputs))
-    prepared = stages.transform(df.filter(col(label).isNotNull()))
+    vector = fit_vector_stages(df, label, keys, remove_null_columns)
+    assembled = stored(vector.transform(df.filter(col(label).isNotNull())))
+    stages = PreparedStages(vector, fit_feature_stages(assembled, scale, max_categories))
+    set_aside = df.filter(col(label).isNull() | invalid_feature(df, stages.input_columns()))
+    prepared = stages.features.transform(assembled) if stages.features is not None else assembled
     points, _ = V.labeled_points(prepared, label, keep=keys)
     written = None
     if output_path is not None:
@@ -245,7 +253,7 @@ def preprocess_one_hot(
     scaled, for linear models."""
     keys = [key] if key else []
     vector = fit_vector_stages(df, label, keys, remove_null_columns)
-    assembled = vector.transform(df.filter(col(label).isNotNull()))
+    assembled = stored(vector.transform(df.filter(col(label).isNotNull())))
     names = [s for s in vector.stages if isinstance(s, V.AssemblerModel)][0].getInputCols()
     features = one_hot_stages(assembled, names, max_categories)
     stages = PreparedStages(vector, features)
