@@ -7,8 +7,9 @@ passages in the same order. Texts that share one of several sketches are
 candidates. A banded alignment then measures what they have in common.
 
 Copies count once: everything up to the classes works on different texts. Each
-group of candidates is compared with its most connected member instead of pair by
-pair, so its cost grows with its size.
+group of candidates is compared with two of its members instead of pair by pair, so
+its cost grows with its size. As a group that meets in one common passage can be
+mixed, texts that share two sketches in a row also form a group of their own.
 
 A null text counts as empty. Texts under five words are one window each.
 """
@@ -36,7 +37,7 @@ BATCH_WORDS = 1 << 18
 
 
 def sketches(texts: Sequence[list[str]], count: int = SKETCHES) -> np.ndarray:
-    """One row of ``count`` sketches for each list of words."""
+    """For each list of words, a row of ``count`` sketches and ``count`` pairs of them."""
     lengths = np.array([max(len(t), WINDOW) for t in texts])
     words = np.array([w for t in texts for w in t + [""] * (WINDOW - len(t))], dtype=object)
     hashed = scrambled(pd.util.hash_array(words, categorize=False))
@@ -66,7 +67,8 @@ def sketches(texts: Sequence[list[str]], count: int = SKETCHES) -> np.ndarray:
         two = np.where(two == last, one, two & low)
         before, after = np.minimum(one, two), np.maximum(one, two)
         found[:, k] = scrambled(scrambled(labelled[before] + np.uint64(k)) ^ labelled[after])
-    return found.view("i8")
+    pairs = scrambled(scrambled(found) ^ np.roll(found, 1, axis=1))
+    return np.hstack((found, pairs)).view("i8")
 
 
 def common_in_order(a: Sequence[Hashable], b: Sequence[Hashable], band: int) -> int:
