@@ -15,10 +15,10 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wideprep.functions.cells import col
+from wideprep.functions.cells import col, utc_text
 from wideprep.operators import profile as P
 
 
@@ -185,6 +185,17 @@ def preview(
     return shown.limit(rows)
 
 
+def text_cells(preview_df: DataFrame, width: int = 10) -> DataFrame:
+    """Every cell as text of at most ``width`` characters: longer text ends in '...'.
+    Timestamps are written in UTC; a null stays null."""
+
+    def shown(name: str, kind: str) -> Column:
+        text = utc_text(F.unix_micros(col(name))) if kind == "timestamp" else col(name).cast("string")
+        return F.when(F.length(text) > width, F.concat(F.substring(text, 1, width - 3), F.lit("..."))).otherwise(text).alias(name)
+
+    return preview_df.select(*[shown(name, kind) for name, kind in preview_df.dtypes])
+
+
 def show_preview(preview_df: DataFrame, truncate: int = 10) -> str:
     """The preview as a printed grid, each cell cut to ``truncate`` characters
     the way ``DataFrame.show`` cuts them. Only the preview's few rows are read."""

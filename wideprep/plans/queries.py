@@ -200,6 +200,11 @@ def preview(spark: SparkSession, folder: str) -> DataFrame:
     return C.preview(_samples(spark, folder), LABEL, order_by=[KEY])
 
 
+def preview_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The preview of samples as short text cells that fit on a screen."""
+    return C.text_cells(preview(spark, folder))
+
+
 # Column stages --------------------------------------------------------------
 
 
