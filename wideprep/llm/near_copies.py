@@ -6,10 +6,11 @@ and keeps them in text order, so two texts share it only if they have the same
 passages in the same order. Texts that share one of several sketches are
 candidates. A banded alignment then measures what they have in common.
 
-Copies count once: everything up to the classes works on different texts. Each
-group of candidates is compared with two of its members instead of pair by pair, so
-its cost grows with its size. As a group that meets in one common passage can be
-mixed, texts that share two sketches in a row also form a group of their own.
+Copies count once: everything up to the classes works on different texts. A group of
+candidates is first compared with a few of its members, as texts that these link need
+no comparison with each other. Groups that still hold several classes are split by
+further and stricter sketches, and what stays mixed is compared until no two texts of
+different classes are left uncompared (see ``wideprep.llm.linking``).
 
 A null text counts as empty. Texts under five words are one window each.
 """
@@ -21,10 +22,11 @@ from collections.abc import Hashable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wideprep.llm.graph import components
+from wideprep.llm.linking import all_links
 from wideprep.llm.mixing import scrambled
 from wideprep.llm.positions import numbered, stored
 from wideprep.llm.texts import content_key
@@ -32,12 +34,15 @@ from wideprep.llm.texts import content_key
 WINDOW = 5
 SKETCHES = 10
 SIMILARITY = 0.8
+#: Sketches that stricter groups have in common, and how many of these groups a text is
+#: in: two texts just similar enough miss all groups of a line in about 1 of 20,000 cases.
+STRICTER = ((2, 20), (3, 40), (4, 60))
 #: Words sketched at a time, to bound a task's memory.
 BATCH_WORDS = 1 << 18
 
 
-def sketches(texts: Sequence[list[str]], count: int = SKETCHES) -> np.ndarray:
-    """For each list of words, a row of ``count`` sketches and ``count`` pairs of them."""
+def sketches(texts: Sequence[list[str]], count: int = SKETCHES, seed: int = 0) -> np.ndarray:
+    """For each list of words, a row of ``count`` sketches under hashes from ``seed`` on."""
     lengths = np.array([max(len(t), WINDOW) for t in texts])
     words = np.array([w for t in texts for w in t + [""] * (WINDOW - len(t))], dtype=object)
     hashed = scrambled(pd.util.hash_array(words, categorize=False))
@@ -60,15 +65,23 @@ def sketches(texts: Sequence[list[str]], count: int = SKETCHES) -> np.ndarray:
     places = np.arange(len(own), dtype="u8")
     found = np.empty((len(texts), count), "u8")
     for k in range(count):
-        value = (labelled * (scrambled(np.uint64([k])) | np.uint64(1))) & ~low | places
+        value = (labelled * (scrambled(np.uint64([seed + k])) | np.uint64(1))) & ~low | places
         one = np.minimum.reduceat(value, starts) & low
         value[one] = last
         two = np.minimum.reduceat(value, starts)
         two = np.where(two == last, one, two & low)
         before, after = np.minimum(one, two), np.maximum(one, two)
         found[:, k] = scrambled(scrambled(labelled[before] + np.uint64(k)) ^ labelled[after])
-    pairs = scrambled(scrambled(found) ^ np.roll(found, 1, axis=1))
-    return np.hstack((found, pairs)).view("i8")
+    return found.view("i8")
+
+
+def joined_sketches(texts: Sequence[list[str]], each: int, count: int, seed: int) -> np.ndarray:
+    """``count`` sketches a text, each made of ``each`` others."""
+    found = sketches(texts, each * count, seed).view("u8").reshape(len(texts), count, each)
+    joined = np.zeros((len(texts), count), "u8")
+    for i in range(each):
+        joined = scrambled(joined + found[:, :, i])
+    return joined.view("i8")
 
 
 def common_in_order(a: Sequence[Hashable], b: Sequence[Hashable], band: int) -> int:
@@ -122,7 +135,7 @@ def windows(text: str | None) -> list[tuple[str, ...]]:
     return list(zip(*(words[i:] for i in range(WINDOW)), strict=False)) or [tuple(words)]
 
 
-def sketched(texts: DataFrame) -> DataFrame:
+def sketched(texts: DataFrame, each: int = 1, count: int = SKETCHES, seed: int = 0) -> DataFrame:
     """Adds ``sketches`` to rows with a ``text``."""
 
     @F.pandas_udf("array<long>")
@@ -133,30 +146,27 @@ def sketched(texts: DataFrame) -> DataFrame:
                 waiting.append(text.split())
                 size += len(waiting[-1])
                 if size > BATCH_WORDS:
-                    found += list(sketches(waiting))
+                    found += list(joined_sketches(waiting, each, count, seed))
                     waiting, size = [], 0
             if waiting:
-                found += list(sketches(waiting))
+                found += list(joined_sketches(waiting, each, count, seed))
             yield pd.Series(found, dtype=object)
 
     return texts.withColumn("sketches", sketch("text"))
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` to compare, from rows with ``node`` and ``sketches``: each member
-    of a group that shares a sketch, with the group's most connected one and with
-    one chosen by hash."""
-    rows = texts.select("node", F.explode("sketches").alias("sketch"))
-    shared = rows.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
-    rows = stored(rows.join(shared, "sketch"))
-    links = rows.groupBy("node").agg(F.sum("n").alias("links"))
-    chance = F.xxhash64("sketch", "node")
-    leaders = rows.join(links, "node").groupBy("sketch").agg(
-        F.max(F.struct("links", "node"))["node"].alias("central"), F.min(F.struct(chance, "node"))["node"].alias("other")
-    )
-    pairs = rows.join(leaders, "sketch").select("node", F.explode(F.array("central", "other")).alias("leader"))
-    pairs = pairs.where("node != leader")
-    return pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+def n_windows(text: Column) -> Column:
+    """How many windows ``windows`` gives for a text, at most one off at either end."""
+    return F.greatest(F.size(F.split(text, r"\s+")) - WINDOW + 1, F.lit(1))
+
+
+def word_windows(text: Column) -> Column:
+    """Hashes of the different five-word windows of a text."""
+
+    def hashed(words: Column) -> Column:
+        return F.array_distinct(F.transform(words, lambda x, i: F.xxhash64(x, *(F.get(words, i + k) for k in range(1, WINDOW)))))
+
+    return F.transform(F.array(F.split(text, r"\s+")), hashed)[0]
 
 
 def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -178,8 +188,23 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     near copies with another text that this text was found linked with."""
     keyed = docs.select("doc_id", "text", content_key(F.col("text")).alias("content"))
     once = keyed.groupBy("content").agg(F.coalesce(F.first("text"), F.lit("")).alias("text"))
-    texts = numbered(sketched(once), "node")
-    links = stored(verified(candidates(texts), texts, least))
+    texts = numbered(sketched(once).withColumn("size", n_windows(F.col("text"))), "node")
+
+    def stricter(nodes: DataFrame, level: int) -> DataFrame | None:
+        if level >= len(STRICTER):
+            return None
+        each, count = STRICTER[level]
+        chosen = texts.select("node", "text").join(nodes, "node", "left_semi")
+        return sketched(chosen, each, count, seed=1000 * (level + 1)).select("node", F.explode("sketches").alias("sketch"))
+
+    links = all_links(
+        texts.select("node", F.explode("sketches").alias("sketch")),
+        texts.select("node", "size"),
+        least,
+        lambda pairs: verified(pairs, texts, least),
+        lambda nodes: texts.join(nodes, "node", "left_semi").select("node", F.explode(word_windows(F.col("text"))).alias("part")),
+        stricter,
+    )
     ends = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n_links"))
     nodes = texts.select("content", "node").join(components(links), "node", "left").join(ends, "node", "left")
     nodes = nodes.select("content", F.coalesce("label", "node").alias("label"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

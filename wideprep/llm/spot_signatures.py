@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wideprep.llm.graph import components
-from wideprep.llm.near_copies import candidates
+from wideprep.llm.linking import first_pairs
 from wideprep.llm.positions import numbered, stored, with_following
 
 # Frequent function words of English, German, French and Spanish; column mark, line feed.
@@ -101,7 +101,7 @@ def alike_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     length = F.floor(F.log(size.cast("double")) / math.log(1 / least)).cast("int")
     first = F.slice("found", 1, (size - F.ceil(size * least - 1e-9) + 1).cast("int"))
     keys = F.flatten(F.transform(first, lambda x: F.array(F.xxhash64(x, length), F.xxhash64(x, length + 1))))
-    pairs = candidates(sets.where(size > 0).withColumn("sketches", keys))
+    pairs = first_pairs(sets.where(size > 0).select("node", F.explode(keys).alias("sketch")))
     one, two = (sets.select(F.col("node").alias(k), F.col("found").alias(f"set_{k}")) for k in "ab")
     a, b = F.size("set_a"), F.size("set_b")
     near = pairs.join(one, "a").join(two, "b").where(F.least(a, b) >= least * F.greatest(a, b))
