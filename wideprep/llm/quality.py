@@ -2,8 +2,8 @@
 
 A few measures of each whole text are compared with thresholds of its language and
 source. These come from quantile sketches, which tasks build by themselves and merge,
-so no group has to be sorted or gathered: a text fails if a measure lies far outside
-the middle half of its group.
+so no group has to be sorted or gathered: a text fails if a measure lies far above the
+middle half of its group and above nearly all of the group.
 
 A null text has no word and fails. Null languages and sources form groups of their
 own. Equal rows are rows like any others.
@@ -25,8 +25,11 @@ FEWEST_WORDS = 50
 MOST_REPEATED = 0.5
 #: How many times the middle half's width a measure may lie above it.
 REACH = 3.0
-#: Measures and the least distance above the middle half that counts as far.
-MEASURES = {"symbol_share": 0.05, "duplicate_line_share": 0.2, "repeat_share": 0.35, "mean_word_chars": 3.0}
+#: A measure passes up to this quantile of its group, however narrow the middle half.
+NEARLY_ALL = 0.99
+#: Size of a sketch; ranks are off by about a thousandth.
+SKETCH_SIZE = 3000
+MEASURES = ("symbol_share", "duplicate_line_share", "repeat_share", "mean_word_chars")
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -57,32 +60,37 @@ def repeated_words(words: Column) -> Column:
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """``(doc_id, lang, source, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words)``."""
+    """``(doc_id, lang, source, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    n_lines)``; lines without a word don't count."""
     text = F.coalesce("text", F.lit(""))
 
     def of_words(words: Column) -> Column:
         return F.struct(F.size(words).alias("n_words"), repeated_words(words).alias("n_repeat_words"))
 
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    def of_lines(lines: Column) -> Column:
+        return F.struct(F.size(lines).alias("n_lines"), (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"))
+
+    lines = let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), of_lines)
     counts = {
         "n_words": F.col("w.n_words"),
         "word_chars": F.length(F.translate(text, " \t\n\x0b\x0c\r", "")),
         "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
-        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
+        "n_dup_lines": F.col("l.n_dup_lines"),
         "n_repeat_words": F.col("w.n_repeat_words"),
+        "n_lines": F.col("l.n_lines"),
     }
     words = let(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), of_words)
-    found = docs.select("doc_id", "lang", "source", "text", words.alias("w"))
+    found = docs.select("doc_id", "lang", "source", "text", words.alias("w"), lines.alias("l"))
     return found.select("doc_id", "lang", "source", *[c.cast("long").alias(name) for name, c in counts.items()])
 
 
 def thresholds(rows: DataFrame, groups: tuple[str, ...] = ("lang", "source"), reach: float = REACH) -> DataFrame:
     """The highest value of each measure that passes, as ``max_<measure>`` per group."""
-    sketches = rows.groupBy(*groups).agg(*[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
+    sketches = rows.groupBy(*groups).agg(*[F.kll_sketch_agg_double(m, F.lit(SKETCH_SIZE)).alias(m) for m in MEASURES])
 
     def highest(measure: str) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(measure, F.lit(q)) for q in (0.25, 0.75))
-        return high + F.greatest(F.lit(MEASURES[measure]), reach * (high - low))
+        low, high, top = (F.kll_sketch_get_quantile_double(measure, F.lit(q)) for q in (0.25, 0.75, NEARLY_ALL))
+        return F.greatest(high + reach * (high - low), top)
 
     return sketches.select(*groups, *[highest(m).alias(f"max_{m}") for m in MEASURES])
 
@@ -93,7 +101,7 @@ def judged(docs: DataFrame) -> DataFrame:
     n, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     shares = {
         "symbol_share": F.col("n_symbols") / chars,
-        "duplicate_line_share": F.col("n_dup_lines") / n,
+        "duplicate_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
         "repeat_share": F.col("n_repeat_words") / n,
         "mean_word_chars": F.col("word_chars") / n,
     }
