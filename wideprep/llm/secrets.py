@@ -21,7 +21,16 @@ from wideprep.llm.texts import content_key
 from wideprep.plans.workspace import run_path
 
 #: Part of each ledger entry; change it whenever a rule changes.
-RULES_VERSION = "2"
+RULES_VERSION = "3"
+
+# A private key up to its END line, whatever stands between, but not past the next BEGIN
+# line. Without an END line: header lines, key characters and line feeds that follow,
+# the latter also as escapes.
+KEY_BLOCK = re.compile(
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\+[nrt])*(?:Proc-Type|DEK-Info|Comment):[^\n\\]*)*(?:[A-Za-z0-9+/=]|[\r\n]\s*|\\+[nrt/]|[ \t]+(?=[A-Za-z0-9+/=]{16}|[\r\n]))*)"
+)
 
 # Kind, pattern, and how long the value (group "v", else the match) must be. Kinds
 # stand in the order in which findings at one place are listed.
@@ -30,7 +39,7 @@ RULES = (
     ("access", re.compile(r"AKIA[A-Z0-9]{14,}"), 18),
     ("hex", re.compile(r"[0-9a-f]{16,}"), 16),
     # Public formats of credentials beside the general ones above.
-    ("key_block", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----)?"), 0),
+    ("key_block", KEY_BLOCK, 0),
     ("web_token", re.compile(r"\beyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"), 0),
     ("host_token", re.compile(r"\bgh[pousr]_[A-Za-z0-9]{36,}|\bglpat-[A-Za-z0-9_-]{20,}"), 0),
     ("chat_token", re.compile(r"\bxox[abprs]-[A-Za-z0-9-]{10,}"), 0),
