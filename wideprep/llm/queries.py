@@ -3,8 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from wideprep.llm import language, mixing, near_copies, packing, quality, secrets, spot_signatures, token_counts, wavelet
+from pyspark.sql import functions as F
+
+from wideprep.llm import (
+    fill_middle,
+    language,
+    mixing,
+    near_copies,
+    packing,
+    quality,
+    ranking,
+    repeated_passages,
+    secrets,
+    spot_signatures,
+    token_counts,
+    wavelet,
+)
 from wideprep.plans.workspace import table
 
 
@@ -51,3 +65,29 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in token sequences of a fixed length."""
     return packing.packed_documents(table(spark, folder, "documents"))
+
+
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every text goes with passages that occur elsewhere too, and what stays."""
+    found = repeated_passages.without_repeats(table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run[1] - run[0])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item, to find texts that give answers away."""
+    return ranking.ranked(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def middles_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text reordered for fill-in-middle training, and proof that it can be restored."""
+    found = fill_middle.reordered(table(spark, folder, "documents"))
+    back = fill_middle.restored(F.col("output"), F.col("form"))
+    digests = [F.sha2(c.cast("binary"), 256).alias(name) for c, name in ((F.col("output"), "output_sha256"), (back, "restored_sha256"))]
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
