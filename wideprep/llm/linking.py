@@ -21,13 +21,13 @@ LEADERS = 8
 
 def first_pairs(rows: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of each member of a group with the one in most company and with one
-    chosen by hash, from rows ``(node, sketch)``."""
+    chosen by hash, from rows ``(node, sketch)``. Groups with the same members choose the
+    same ones, so their pairs are the same too."""
     shared = rows.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
     rows = stored(rows.join(shared, "sketch"))
     links = rows.groupBy("node").agg(F.sum("n").alias("links"))
-    chance = F.xxhash64("sketch", "node")
     leaders = rows.join(links, "node").groupBy("sketch").agg(
-        F.max(F.struct("links", "node"))["node"].alias("central"), F.min(F.struct(chance, "node"))["node"].alias("other")
+        F.max(F.struct("links", "node"))["node"].alias("central"), F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("other")
     )
     pairs = rows.join(leaders, "sketch").select("node", F.explode(F.array("central", "other")).alias("leader"))
     pairs = pairs.where("node != leader")
@@ -43,12 +43,12 @@ def mixed(rows: DataFrame, links: DataFrame) -> DataFrame:
     return stored(rows.join(groups.where("low < high").select("sketch", "n"), "sketch"))
 
 
-def typical(parts: DataFrame) -> DataFrame:
-    """``(node, typical)`` from rows ``(node, part)``: how many nodes have a node's parts, on
-    average. The text that others were made from has more in common with them than they
-    have with each other."""
-    counts = parts.groupBy("part").agg(F.count("*").alias("n"))
-    return parts.join(counts, "part").groupBy("node").agg(F.avg("n").alias("typical"))
+def own_parts(parts: DataFrame) -> DataFrame:
+    """``(node, own)`` from rows ``(node, part)``: parts that no other node has, for nodes
+    with any."""
+    held = parts.groupBy("part", "node").agg(F.count("*").alias("n"))
+    single = held.groupBy("part").agg(F.min("node").alias("node"), F.max("node").alias("last"), F.sum("n").alias("n")).where("node = last")
+    return single.groupBy("node").agg(F.sum("n").alias("own"))
 
 
 def all_links(
@@ -57,43 +57,41 @@ def all_links(
     least: float,
     verified: Callable[[DataFrame], DataFrame],
     parts: Callable[[DataFrame], DataFrame],
-    stricter: Callable[[DataFrame, int], DataFrame | None],
 ) -> DataFrame:
     """Links ``(a, b)`` that connect all nodes which pairwise comparison within the groups
     ``(node, sketch)`` would connect.
 
-    ``verified`` keeps the alike pairs, ``parts`` lists what nodes consist of, and
-    ``stricter`` gives nodes their groups of the next level, in which all alike pairs meet
-    again but fewer others; None after the last level. ``sizes`` has a ``size`` per node:
-    nodes can't be alike if one has less than ``least`` of the other's.
+    ``verified`` keeps the alike pairs. ``parts`` lists what nodes consist of, and ``sizes``
+    has how much that is, two more or less: nodes are alike if what they have in common is
+    ``least`` of what both have. So a pair needs no comparison if the parts that other nodes
+    have, too, are less than that already, as in texts around a common passage.
+
+    Groups that still hold several classes are compared with their most typical members,
+    those that share their groups with most others: the text that others were made from has
+    more in common with them than they have with each other.
     """
     rows = stored(rows)
     tried = stored(first_pairs(rows))
     links = stored(verified(tried).select("a", "b"))
-    level, leaders = 0, LEADERS
+    leaders = LEADERS
     rows = mixed(rows, links)
     while not rows.isEmpty():
-        nodes = rows.select("node").distinct()
-        ranks = stored(typical(parts(nodes)).join(sizes, "node"))
+        ranks = rows.groupBy("node").agg(F.sum("n").alias("typical")).join(sizes, "node")
+        ranks = ranks.join(own_parts(parts(rows.select("node").distinct())), "node", "left")
+        ranks = stored(ranks.withColumn("shared", F.col("size") - F.coalesce("own", F.lit(0))).drop("own"))
         order = Window.partitionBy("sketch").orderBy(F.desc("typical"), "node")
         ranked = rows.join(ranks, "node")
         first = stored(ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders))
-        first = first.select("sketch", F.col("node").alias("leader"), F.col("label").alias("_label"), F.col("size").alias("_size"))
-        pairs = ranked.join(first, "sketch").where("label != _label")
-        pairs = pairs.where(F.least("size", "_size") + 2 >= least * (F.greatest("size", "_size") - 2))
+        other = {c: F.col(c).alias(f"_{c}") for c in ("label", "size", "shared")}
+        pairs = ranked.join(first.select("sketch", F.col("node").alias("leader"), *other.values()), "sketch").where("label != _label")
+        pairs = pairs.where((F.least("shared", "_shared") + 2) * (1 + least) >= least * (F.col("size") + F.col("_size") - 4))
         pairs = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"))
         tried = tried.union(pairs)
         links = links.union(stored(verified(pairs).select("a", "b")))
         # Groups no larger than the number of leaders are done; so are leaders in others.
         rest = rows.where(F.col("n") > leaders)
-        rest = rest.join(first.select("sketch", F.col("leader").alias("node")), ["sketch", "node"], "left_anti")
+        rest = rest.join(first.select("sketch", "node"), ["sketch", "node"], "left_anti")
         rows = mixed(rest, links)
-        if rows.isEmpty():
-            break
-        if (finer := stricter(rows.select("node").distinct(), level)) is not None:
-            rows = mixed(stored(finer), links)
-            level += 1
-        else:
-            leaders *= 2
+        leaders *= 2
     return links

@@ -3,13 +3,13 @@
 The units are windows of five words, each labelled with how often it occurred
 before in its text. A sketch takes the two smallest labelled windows under one hash
 and keeps them in text order, so two texts share it only if they have the same
-passages in the same order. Texts that share one of several sketches are
-candidates. A banded alignment then measures what they have in common.
+passages in the same order. Texts that share three sketches in a row are candidates, and
+every text is in forty groups of such. A banded alignment then measures what they have in
+common.
 
 Copies count once: everything up to the classes works on different texts. A group of
 candidates is first compared with a few of its members, as texts that these link need
-no comparison with each other. Groups that still hold several classes are split by
-further and stricter sketches, and what stays mixed is compared until no two texts of
+no comparison with each other. What stays mixed is compared until no two texts of
 different classes are left uncompared (see ``wideprep.llm.linking``).
 
 A null text counts as empty. Texts under five words are one window each.
@@ -32,16 +32,15 @@ from wideprep.llm.positions import numbered, stored
 from wideprep.llm.texts import content_key
 
 WINDOW = 5
-SKETCHES = 10
 SIMILARITY = 0.8
-#: Sketches that stricter groups have in common, and how many of these groups a text is
-#: in: two texts just similar enough miss all groups of a line in about 1 of 20,000 cases.
-STRICTER = ((2, 20), (3, 40), (4, 60))
+#: Sketches that a group has in common, and how many groups a text is in: two texts just
+#: similar enough miss all groups in about 1 of 200,000 cases, and few unlike ones meet.
+JOINED, GROUPS = 3, 40
 #: Words sketched at a time, to bound a task's memory.
 BATCH_WORDS = 1 << 18
 
 
-def sketches(texts: Sequence[list[str]], count: int = SKETCHES, seed: int = 0) -> np.ndarray:
+def sketches(texts: Sequence[list[str]], count: int, seed: int = 0) -> np.ndarray:
     """For each list of words, a row of ``count`` sketches under hashes from ``seed`` on."""
     lengths = np.array([max(len(t), WINDOW) for t in texts])
     words = np.array([w for t in texts for w in t + [""] * (WINDOW - len(t))], dtype=object)
@@ -75,9 +74,9 @@ def sketches(texts: Sequence[list[str]], count: int = SKETCHES, seed: int = 0) -
     return found.view("i8")
 
 
-def joined_sketches(texts: Sequence[list[str]], each: int, count: int, seed: int) -> np.ndarray:
+def joined_sketches(texts: Sequence[list[str]], each: int, count: int) -> np.ndarray:
     """``count`` sketches a text, each made of ``each`` others."""
-    found = sketches(texts, each * count, seed).view("u8").reshape(len(texts), count, each)
+    found = sketches(texts, each * count).view("u8").reshape(len(texts), count, each)
     joined = np.zeros((len(texts), count), "u8")
     for i in range(each):
         joined = scrambled(joined + found[:, :, i])
@@ -135,7 +134,7 @@ def windows(text: str | None) -> list[tuple[str, ...]]:
     return list(zip(*(words[i:] for i in range(WINDOW)), strict=False)) or [tuple(words)]
 
 
-def sketched(texts: DataFrame, each: int = 1, count: int = SKETCHES, seed: int = 0) -> DataFrame:
+def sketched(texts: DataFrame, each: int = JOINED, count: int = GROUPS) -> DataFrame:
     """Adds ``sketches`` to rows with a ``text``."""
 
     @F.pandas_udf("array<long>")
@@ -146,10 +145,10 @@ def sketched(texts: DataFrame, each: int = 1, count: int = SKETCHES, seed: int =
                 waiting.append(text.split())
                 size += len(waiting[-1])
                 if size > BATCH_WORDS:
-                    found += list(joined_sketches(waiting, each, count, seed))
+                    found += list(joined_sketches(waiting, each, count))
                     waiting, size = [], 0
             if waiting:
-                found += list(joined_sketches(waiting, each, count, seed))
+                found += list(joined_sketches(waiting, each, count))
             yield pd.Series(found, dtype=object)
 
     return texts.withColumn("sketches", sketch("text"))
@@ -161,10 +160,11 @@ def n_windows(text: Column) -> Column:
 
 
 def word_windows(text: Column) -> Column:
-    """Hashes of the different five-word windows of a text."""
+    """Hashes of the five-word windows of a text; a shorter text is one window."""
 
     def hashed(words: Column) -> Column:
-        return F.array_distinct(F.transform(words, lambda x, i: F.xxhash64(x, *(F.get(words, i + k) for k in range(1, WINDOW)))))
+        starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - WINDOW + 1, F.lit(1)))
+        return F.transform(starts, lambda x, i: F.xxhash64(x, *(F.get(words, i + k) for k in range(1, WINDOW))))
 
     return F.transform(F.array(F.split(text, r"\s+")), hashed)[0]
 
@@ -190,21 +190,12 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     once = keyed.groupBy("content").agg(F.coalesce(F.first("text"), F.lit("")).alias("text"))
     texts = numbered(sketched(once).withColumn("size", n_windows(F.col("text"))), "node")
 
-    def stricter(nodes: DataFrame, level: int) -> DataFrame | None:
-        if level >= len(STRICTER):
-            return None
-        each, count = STRICTER[level]
-        chosen = texts.select("node", "text").join(nodes, "node", "left_semi")
-        return sketched(chosen, each, count, seed=1000 * (level + 1)).select("node", F.explode("sketches").alias("sketch"))
-
-    links = all_links(
-        texts.select("node", F.explode("sketches").alias("sketch")),
-        texts.select("node", "size"),
-        least,
-        lambda pairs: verified(pairs, texts, least),
-        lambda nodes: texts.join(nodes, "node", "left_semi").select("node", F.explode(word_windows(F.col("text"))).alias("part")),
-        stricter,
-    )
+    groups = texts.select("node", F.explode("sketches").alias("sketch"))
+
+    def parts(nodes: DataFrame) -> DataFrame:
+        return texts.join(nodes, "node", "left_semi").select("node", F.explode_outer(word_windows(F.col("text"))).alias("part"))
+
+    links = all_links(groups, texts.select("node", "size"), least, lambda pairs: verified(pairs, texts, least), parts)
     ends = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n_links"))
     nodes = texts.select("content", "node").join(components(links), "node", "left").join(ends, "node", "left")
     nodes = nodes.select("content", F.coalesce("label", "node").alias("label"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
