@@ -22,7 +22,8 @@ def short_batches(spark: SparkSession) -> None:
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Set ``lang`` to what the text says; texts in no language go."""
     short_batches(spark)
-    found = docs.withColumn("_p", language.predicted(docs, language.fit(docs)))
+    # Stored first, as a filter on the prediction would have Spark predict every text twice.
+    found = stored(docs.withColumn("_p", language.predicted(docs, language.fit(docs))))
     found = found.where(F.col("_p.lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.col("_p.lang_pred")).select(docs.columns)
 
