@@ -191,11 +191,15 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     texts = numbered(sketched(once).withColumn("size", n_windows(F.col("text"))), "node")
 
     groups = texts.select("node", F.explode("sketches").alias("sketch"))
+    # Only texts in company are read again, often; they are few.
+    company = groups.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
+    company = groups.join(company, "sketch").select("node").distinct()
+    read = stored(texts.select("node", "text").join(company, "node", "left_semi"))
 
     def parts(nodes: DataFrame) -> DataFrame:
-        return texts.join(nodes, "node", "left_semi").select("node", F.explode_outer(word_windows(F.col("text"))).alias("part"))
+        return read.join(nodes, "node", "left_semi").select("node", F.explode_outer(word_windows(F.col("text"))).alias("part"))
 
-    links = all_links(groups, texts.select("node", "size"), least, lambda pairs: verified(pairs, texts, least), parts)
+    links = all_links(groups, texts.select("node", "size"), least, lambda pairs: verified(pairs, read, least), parts)
     ends = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n_links"))
     nodes = texts.select("content", "node").join(components(links), "node", "left").join(ends, "node", "left")
     nodes = nodes.select("content", F.coalesce("label", "node").alias("label"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
