@@ -104,3 +104,23 @@ def test_libsvm_round_trip(spark, scratch):
         (0.0, [0.0, 0.0, 0.0, 5.0]),
         (1.0, [0.0, 1.0, 2.0, 0.0]),
     ]
+
+
+def test_headers_with_any_name_go_through_the_jobs(spark, scratch):
+    """Names of made-up exports hold a space, a dot, a colon and a hyphen."""
+    from wideprep.plans import explore, preprocess
+
+    header = "sample id,a.b,v:07,my-id,y"
+    for k in range(3):
+        lines = [header, *(f"{i},{i % 3},{i / 4},{i * i},{i % 2}" for i in range(k * 10, k * 10 + 10))]
+        with open(os.path.join(scratch, f"part-{k}.csv"), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    table = CSV.csv_scan(spark, scratch).table.drop("file_path")
+    assert table.columns == header.split(",") and table.count() == 30
+    assert [t for _, t in table.dtypes] == ["int", "int", "double", "int", "int"]
+    found = explore.explore_csv(spark, scratch, os.path.join(scratch, "out", "typed"))
+    assert {r.column_name: r.max_value for r in found.profile.collect()} == {"sample id": 29, "a.b": 2, "v:07": 7.25, "my-id": 841, "y": 1}
+    assert [r["sample id"] for r in found.preview.collect()] == list(range(10))
+    prepared = preprocess.preprocess_csv(spark, os.path.join(scratch, "part-0.csv"), os.path.join(scratch, "out", "table"), key="sample id", scale=True)
+    rows = {r["sample id"]: (r.label, r.features.toArray().tolist()) for r in prepared.points.collect()}
+    assert len(rows) == 10 and rows[6] == (0.0, [0.0, 6 / 9, 36 / 81])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wideprep.functions import cells
@@ -86,3 +86,37 @@ def unseen_categories(train: DataFrame, score: DataFrame, columns: Sequence[str]
     known = train.sparkSession.createDataFrame([(r["pos"], r["value"]) for r in known_rows], "pos int, value double")
     seen = D.value_counts(score, columns, positions)
     return seen.join(F.broadcast(known), ["pos", "value"], "left_anti").select("column_name", "value", "row_count")
+
+
+#: Quantiles that stand for a distribution, and how closely each is estimated.
+QUANTILES = 1000
+QUANTILE_ACCURACY = 2000
+
+
+def _quantiles(df: DataFrame, columns: Sequence[str], names: tuple[str, str]) -> DataFrame:
+    """``(pos, <rows>, <quantiles>)``: used values of each column, and values that cut them
+    into equal parts, from mergeable sketches of bounded size."""
+    grid = F.array(*[F.lit((i + 0.5) / QUANTILES) for i in range(QUANTILES)])
+    found = _values_long_form(df, columns).where("v is not null").groupBy("pos")
+    return found.agg(F.count("v").alias(names[0]), F.percentile_approx("v", grid, QUANTILE_ACCURACY).alias(names[1]))
+
+
+def distribution_drift(train: DataFrame, score: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column_name, train_rows, scored_rows, distance)``: how many values of each column
+    are neither null nor NaN in either table, and the Kolmogorov-Smirnov distance of the two
+    distributions, within 0.002. It is null if a table has no such value.
+    """
+    one, two = _quantiles(train, columns, ("train_rows", "old")), _quantiles(score, columns, ("scored_rows", "new"))
+    names = train.sparkSession.createDataFrame(list(enumerate(columns)), "pos int, column_name string")
+    both = names.join(one, "pos", "left").join(two, "pos", "left")
+    # Each quantile raises its table's share of values by one part; the distance is the
+    # largest gap between both shares after all steps at a value.
+    steps = F.concat(
+        F.transform("old", lambda x: F.struct(x.alias("x"), F.lit(1).alias("step"))),
+        F.transform("new", lambda x: F.struct(x.alias("x"), F.lit(-1).alias("step"))),
+    )
+    gaps = both.select("pos", F.explode(steps).alias("at")).groupBy("pos", "at.x").agg(F.sum("at.step").alias("step"))
+    gap = F.abs(F.sum("step").over(Window.partitionBy("pos").orderBy("x")))
+    distance = gaps.withColumn("gap", gap).groupBy("pos").agg((F.max("gap") / QUANTILES).alias("distance"))
+    rows = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("train_rows", "scored_rows")]
+    return both.join(distance, "pos", "left").select("column_name", *rows, "distance")

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wideprep.functions.cells import col
-from wideprep.plans.preprocess import Prepared, assembled_columns, invalid_feature
+from wideprep.plans.preprocess import Prepared, assembled_columns, invalid_feature, preprocess
+from wideprep.plans.workspace import stored
 
 
 @dataclass
@@ -37,6 +38,17 @@ def _classifier(seed: int = 7) -> RandomForestClassifier:
     )
 
 
+def train_and_save(prepared: Prepared, points: DataFrame, path: str) -> PipelineModel:
+    """A classifier trained on ``points``, saved under ``path`` behind the fitted stages
+    that prepared them."""
+    stages = list(prepared.stages.vector.stages)
+    if prepared.stages.features is not None:
+        stages += list(prepared.stages.features.stages)
+    full = PipelineModel(stages=[*stages, _classifier().fit(points)])
+    full.write().overwrite().save(path)
+    return full
+
+
 def train_and_evaluate(prepared: Prepared, key: str, path: str) -> Trained:
     """Train on rows with an even key, evaluate on rows with an odd key, and
     save preparation stages plus classifier under ``path``."""
@@ -44,12 +56,8 @@ def train_and_evaluate(prepared: Prepared, key: str, path: str) -> Trained:
     even = (col(key) % 2) == 0
     train = points.filter(even)
     test = points.filter(~even)
-    forest = _classifier().fit(train)
-    stages = list(prepared.stages.vector.stages)
-    if prepared.stages.features is not None:
-        stages += list(prepared.stages.features.stages)
-    full = PipelineModel(stages=stages + [forest])
-    full.write().overwrite().save(path)
+    full = train_and_save(prepared, train, path)
+    forest = full.stages[-1]
     predicted = forest.transform(test).select("label", "prediction")
     per_label = predicted.groupBy("label").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == F.col("prediction")).alias("hits")
@@ -83,3 +91,42 @@ def classify(path: str, df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         F.element_at(prob, F.col("prediction").cast("int") + 1).alias("probability"),
     )
     return labelled, set_aside
+
+
+#: The column that names a result's file, and so the folder that holds it.
+RESULT = "export"
+
+
+def classify_exports(rows: DataFrame, path: str, file: str, key: str, results: str) -> tuple[DataFrame, DataFrame]:
+    """Classify rows of CSV exports with the saved stages and classifier, and write one
+    result per export under ``results``.
+
+    ``file`` is the column with each row's export. Its result is the folder
+    ``export=<its name, .cla in place of .csv>`` of CSV files with a header. Exports
+    classified again replace their own result and leave all others as they are.
+    Returns ``(file, key, predicted_label, probability)`` and the rows set aside for a null
+    or NaN feature.
+    """
+    record = rows.withColumn(RECORD, F.struct(col(file).alias("file"), col(key).alias("key")))
+    labelled, set_aside = classify(path, record, RECORD)
+    found = stored(
+        labelled.select(
+            F.col(f"{RECORD}.file").alias(file), F.col(f"{RECORD}.key").alias(key), "predicted_label", "probability"
+        )
+    )
+    named = found.withColumn(RESULT, F.regexp_replace(col(file), r"\.csv$", ".cla")).drop(file)
+    writer = named.repartition(RESULT).write.partitionBy(RESULT).mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").option("header", "true").csv(results)
+    return found, set_aside.drop(RECORD)
+
+
+#: File and key of a row, carried through the stages as one column.
+RECORD = "record_of_export"
+
+
+def train_on_exports(rows: DataFrame, label: str, file: str, key: str, path: str) -> PipelineModel:
+    """Prepare labelled rows of CSV exports, train a classifier on them and save it with the
+    fitted stages. Neither ``file`` nor ``key`` is a feature."""
+    record = rows.withColumn(RECORD, F.struct(col(file).alias("file"), col(key).alias("key"))).drop(file, key)
+    prepared = preprocess(record, label, RECORD, remove_null_columns=True, scale=True, max_categories=10)
+    return train_and_save(prepared, prepared.points, path)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,11 +82,14 @@ def explore_csv(
     label: str = "y",
     sep: str = ",",
     header: bool = True,
+    preview_rows: int = 10,
 ) -> Exploration:
     """The exploration job over a folder of CSV exports with a header and
     inferred types; repeated header lines and blank lines are skipped. The
     parsed table is written once to ``staging`` (Parquet) so the profile's
-    passes read columns instead of parsing text again."""
-    parsed = CSV.csv_scan(spark, path, sep=sep, header=header)
-    table = CSV.materialize(parsed.table.drop("file_path"), staging)
-    return explore(table, label)
+    passes read columns instead of parsing text again. The preview holds the first rows by
+    file and line."""
+    parsed = CSV.csv_scan(spark, path, sep=sep, header=header, with_place=True)
+    table = CSV.materialize(parsed.table, staging)
+    first = table.orderBy(*CSV.PLACE).limit(preview_rows).drop(*CSV.PLACE)
+    return replace(explore(table.drop(*CSV.PLACE), label), preview=C.preview(first, label, rows=preview_rows))

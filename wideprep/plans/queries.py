@@ -20,8 +20,11 @@ from wideprep.operators import distinct as D
 from wideprep.operators import drift as DR
 from wideprep.operators import features as V
 from wideprep.operators import grouped as G
+from wideprep.operators import moments as M
 from wideprep.operators import profile as P
+from wideprep.operators import split as S
 from wideprep.plans import classify as K
+from wideprep.plans import compare as CP
 from wideprep.plans import explore as E
 from wideprep.plans import preprocess as PP
 from wideprep.plans import workspace as W
@@ -195,14 +198,29 @@ def category_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return D.category_threshold_sweep(df, sample_features(df), list(range(2, 33)))
 
 
+def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of every pair of features of samples, to find columns that repeat
+    what others say."""
+    df = _samples(spark, folder)
+    return M.feature_correlations(df, sample_features(df))
+
+
+def feature_relevance(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each feature of samples separates the classes."""
+    df = _samples(spark, folder)
+    return M.feature_relevance(df, LABEL, sample_features(df))
+
+
 def preview(spark: SparkSession, folder: str) -> DataFrame:
     """First rows of samples by key, label in front, 20 columns."""
     return C.preview(_samples(spark, folder), LABEL, order_by=[KEY])
 
 
 def preview_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The preview of samples as short text cells that fit on a screen."""
-    return C.text_cells(preview(spark, folder))
+    """The preview of samples as short text cells, also printed as a table."""
+    shown = C.text_cells(preview(spark, folder))
+    print(C.show_preview(shown))
+    return shown
 
 
 # Column stages --------------------------------------------------------------
@@ -415,6 +433,22 @@ def scoring_range_drift(spark: SparkSession, folder: str) -> DataFrame:
     return DR.scoring_range_drift(train, _unlabeled(spark, folder), measured_columns(train))
 
 
+def distribution_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature's distribution in the scoring rows is from that in samples."""
+    train = _samples(spark, folder)
+    return DR.distribution_drift(train, _unlabeled(spark, folder), measured_columns(train))
+
+
+def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled samples in training, validation and test parts of equal class balance."""
+    return S.stratified_split(_samples(spark, folder), LABEL, KEY)
+
+
+def compare_preparations(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of a classifier under each combination of preparation settings."""
+    return CP.compare_preparations(_samples(spark, folder), LABEL, KEY)
+
+
 def unseen_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Category values in scoring rows that samples never held."""
     train = _samples(spark, folder)
@@ -479,6 +513,19 @@ def csv_to_table(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.table.drop("file_name", "line_no")
 
 
+def classify_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the CSV exports, classified by a model trained on the labelled ones and
+    saved with its stages; one result is written per export."""
+    parsed = _whole_lines(spark, folder)
+    _quarantine(spark, parsed.quarantine, "classify_job/lines")
+    rows = W.stored(parsed.table.drop("line_no"))
+    path = W.output_path(spark, "models", "exports")
+    K.train_on_exports(rows, LABEL, "file_name", "id", path)
+    found, set_aside = K.classify_exports(rows, path, "file_name", "id", W.output_path(spark, "classified"))
+    _quarantine(spark, set_aside, "classify_job/rows")
+    return found
+
+
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the CSV exports set aside as malformed, with file and line."""
     return _whole_lines(spark, folder).quarantine

@@ -65,10 +65,14 @@ def _options(sep: str) -> dict[str, str]:
     return {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
-def split_fields(line: Column, names: Sequence[str], sep: str = ",") -> Column:
-    """A struct of string fields named ``names``."""
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return F.from_csv(line, schema.simpleString(), _options(sep))
+def split_fields(line: Column, count: int, sep: str = ",") -> Column:
+    """A struct of ``count`` string fields, named ``c0``, ``c1`` and so on, as header names
+    may hold any character."""
+    return F.from_csv(line, ", ".join(f"c{i} string" for i in range(count)), _options(sep))
+
+
+def _field(i: int) -> Column:
+    return F.col("f")[f"c{i}"]
 
 
 def _int_like(v: Column) -> Column:
@@ -92,8 +96,8 @@ def infer_schema(fields: DataFrame, names: Sequence[str]) -> T.StructType:
     value of each field, from one aggregate over the split fields. A field
     with no value at all is a string."""
     aggs = []
-    for i, n in enumerate(names):
-        v = F.col("f")[n]
+    for i in range(len(names)):
+        v = _field(i)
         for tag, test in (("i", _is_int), ("l", _is_bigint), ("d", _is_double)):
             aggs.append(F.coalesce(F.bool_and(F.when(v.isNotNull(), test(v))), F.lit(True)).alias(f"{tag}{i}"))
         aggs.append(F.count(v).alias(f"n{i}"))
@@ -117,7 +121,7 @@ def infer_schema(fields: DataFrame, names: Sequence[str]) -> T.StructType:
 def _typed(fields: DataFrame, schema: T.StructType, carry: Sequence[str]) -> DataFrame:
     return fields.select(
         *carry,
-        *[F.col("f")[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields],
+        *[_field(i).try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)],
     )
 
 
@@ -168,21 +172,29 @@ def parse_lines(
         good = counted
         bad = counted.limit(0)
     quarantine = bad.select(*carry, F.col("__line").alias("line"), F.col("__fields").alias("field_count"))
-    fields = good.select(*carry, split_fields(F.col("__line"), names, sep).alias("f"))
+    fields = good.select(*carry, split_fields(F.col("__line"), len(names), sep).alias("f"))
     if schema is None:
         schema = infer_schema(fields, names)
     return ParsedCsv(_typed(fields, schema, carry), quarantine, list(names))
 
 
-def read_text(spark: SparkSession, path: str | Sequence[str], with_file: bool = False) -> DataFrame:
+#: Where a line stands: its file, the part of the file that one task reads, and its turn there.
+PLACE = ("file_path", "file_part", "file_turn")
+
+
+def read_text(spark: SparkSession, path: str | Sequence[str], with_file: bool = False, with_place: bool = False) -> DataFrame:
     """Text files as one row per line (``value``), nested folders included.
     A trailing carriage return is dropped; other text is kept byte for byte.
-    With ``with_file`` a ``file_path`` column names each line's file."""
+    With ``with_file`` a ``file_path`` column names each line's file; ``with_place`` adds
+    all columns of ``PLACE``, which order the lines of all files."""
     reader = spark.read.option("recursiveFileLookup", "true")
     df = reader.text(path if isinstance(path, str) else list(path))
     cols = [clean_line(F.col("value")).alias("value")]
-    if with_file:
+    if with_file or with_place:
         cols.append(F.col("_metadata.file_path").alias("file_path"))
+    if with_place:
+        cols.append(F.col("_metadata.file_block_start").alias("file_part"))
+        cols.append(F.monotonically_increasing_id().alias("file_turn"))
     return df.select(*cols)
 
 
@@ -194,14 +206,15 @@ def csv_scan(
     schema: T.StructType | None = None,
     min_fields: int | None = None,
     whole_lines: bool = False,
+    with_place: bool = False,
 ) -> ParsedCsv:
     """Read a folder of CSV files by path: header (on by default) and inferred
     types unless ``schema`` is given; the separator and header options are
-    honoured. Repeated header lines and blank lines are skipped."""
-    lines = read_text(spark, path, with_file=True)
-    return parse_lines(
-        lines, "value", sep, header, schema=schema, min_fields=min_fields, carry=["file_path"], whole_lines=whole_lines
-    )
+    honoured. Repeated header lines and blank lines are skipped. The table also
+    has ``file_path``, or all columns of ``PLACE`` with ``with_place``."""
+    lines = read_text(spark, path, with_file=True, with_place=with_place)
+    carry = PLACE if with_place else PLACE[:1]
+    return parse_lines(lines, "value", sep, header, schema=schema, min_fields=min_fields, carry=carry, whole_lines=whole_lines)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
