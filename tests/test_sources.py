@@ -124,3 +124,25 @@ def test_headers_with_any_name_go_through_the_jobs(spark, scratch):
     prepared = preprocess.preprocess_csv(spark, os.path.join(scratch, "part-0.csv"), os.path.join(scratch, "out", "table"), key="sample id", scale=True)
     rows = {r["sample id"]: (r.label, r.features.toArray().tolist()) for r in prepared.points.collect()}
     assert len(rows) == 10 and rows[6] == (0.0, [0.0, 6 / 9, 36 / 81])
+
+
+def test_quoted_line_breaks_equal_python_csv(spark, scratch):
+    """A made-up file that many tasks read, with records over up to thousands of lines."""
+    import csv
+    import random
+
+    rng = random.Random(6)
+    texts = ["", "plain", 'say "hi"', "a,b", "one\ntwo", "\n", '"\n"\n\n"', "id,remark,n", " x "]
+    rows = [[str(i), rng.choice(texts), str(i % 7)] for i in range(20_000)]
+    rows[9000][1] = "long\n" * 9000 + '"end"'
+    for k, part in enumerate((rows[:15_000], rows[15_000:])):
+        with open(os.path.join(scratch, f"part-{k}.csv"), "w", newline="") as f:
+            csv.writer(f, lineterminator="\n").writerows([["id", "remark", "n"], *part])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        assert CSV.read_text(spark, scratch).rdd.getNumPartitions() > 8
+        found = CSV.csv_scan(spark, scratch, line_breaks=True).table.drop("file_path").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.id, r.remark, r.n) for r in found) == [(int(i), text or None, int(n)) for i, text, n in rows]

@@ -26,7 +26,7 @@ import csv as _pycsv
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -198,6 +198,44 @@ def read_text(spark: SparkSession, path: str | Sequence[str], with_file: bool =
     return df.select(*cols)
 
 
+def _quotes(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+
+
+def read_records(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Text files as one row per CSV record (``value``, with the place of its first line):
+    line feeds inside double quotes don't end a record. Quotes are expected around whole
+    fields only, as CSV writers set them; a record still open at the end of its file is kept.
+
+    A line continues a record if an odd number of quotes stands before it in its file. Files
+    are cut into blocks of lines whose quotes are counted apart. Their running sums, a number
+    a block, tell each block how it starts. So a large file is read by many tasks, and only
+    the lines of records that span several are brought together.
+    """
+    file, part, turn = PLACE
+    here, blocks = Window.partitionBy(file, part, "block"), Window.partitionBy(file).orderBy(part, "block")
+    earlier = (Window.unboundedPreceding, -1)
+    lines = read_text(spark, path, with_place=True)
+    lines = lines.withColumn("block", F.shiftright(turn, 12)).withColumn("quotes", _quotes(F.col("value")))
+    counts = lines.groupBy(file, part, "block").agg(F.sum("quotes").alias("inside"))
+    counts = counts.withColumn("before", F.coalesce(F.sum("inside").over(blocks.rowsBetween(*earlier)), F.lit(0))).drop("inside")
+    running = F.coalesce(F.sum("quotes").over(here.orderBy(turn).rowsBetween(*earlier)), F.lit(0))
+    lines = lines.withColumn("running", running).join(counts, [file, part, "block"])
+    lines = lines.withColumn("continues", (F.col("before") + F.col("running")) % 2 == 1)
+    alone = ~F.col("continues") & (F.col("quotes") % 2 == 0)
+    several = lines.where(~alone)
+    start = F.when(~F.col("continues"), F.struct(part, turn))
+    # A record may have begun blocks ago: each block passes its last beginning on.
+    last = several.groupBy(file, part, "block").agg(F.max(start).alias("last"))
+    last = last.withColumn("last", F.last("last", ignorenulls=True).over(blocks.rowsBetween(*earlier)))
+    begun = F.last(start, ignorenulls=True).over(here.orderBy(turn))
+    several = several.withColumn("begun", begun).join(last, [file, part, "block"])
+    several = several.withColumn("begun", F.coalesce("begun", "last"))
+    joined = several.groupBy(file, "begun").agg(F.array_sort(F.collect_list(F.struct(part, turn, "value"))).alias("lines"))
+    joined = joined.select(F.array_join("lines.value", "\n").alias("value"), file, F.col(f"begun.{part}"), F.col(f"begun.{turn}"))
+    return lines.where(alone).select("value", *PLACE).union(joined)
+
+
 def csv_scan(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -207,14 +245,22 @@ def csv_scan(
     min_fields: int | None = None,
     whole_lines: bool = False,
     with_place: bool = False,
+    line_breaks: bool = False,
 ) -> ParsedCsv:
     """Read a folder of CSV files by path: header (on by default) and inferred
     types unless ``schema`` is given; the separator and header options are
     honoured. Repeated header lines and blank lines are skipped. The table also
-    has ``file_path``, or all columns of ``PLACE`` with ``with_place``."""
-    lines = read_text(spark, path, with_file=True, with_place=with_place)
+    has ``file_path``, or all columns of ``PLACE`` with ``with_place``. With
+    ``line_breaks`` quoted fields may hold line feeds (see :func:`read_records`)."""
+    header_line = None
+    if line_breaks:
+        lines = read_records(spark, path)
+        first = read_text(spark, path).where("trim(value) != ''").first()
+        header_line = first and first[0]
+    else:
+        lines = read_text(spark, path, with_file=True, with_place=with_place)
     carry = PLACE if with_place else PLACE[:1]
-    return parse_lines(lines, "value", sep, header, schema=schema, min_fields=min_fields, carry=carry, whole_lines=whole_lines)
+    return parse_lines(lines, "value", sep, header, header_line, schema=schema, min_fields=min_fields, carry=carry, whole_lines=whole_lines)
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
