@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wideprep.llm import fill_middle, ranking, repeated_passages
+from wideprep.llm import fill_middle, mixing, ranking, repeated_passages
 
 COLUMNS = "doc_id long, text string, row long, item string, starts int, n int, rank string, cut int"
 
@@ -141,3 +141,12 @@ def test_null_and_repeated_keys_stay(spark):
     assert sorted(str(r.doc_id) for r in fill_middle.reordered(docs).collect()) == sorted(str(r[0]) for r in rows)
     items = spark.createDataFrame([(1, "a")], "item_id int, text string")
     assert {r.doc_id for r in ranking.ranked(docs, items).collect()} <= {None, big}
+
+
+def test_mix_does_not_depend_on_partitions(spark):
+    """Sources and texts are made up for the test."""
+    rng = random.Random(4)
+    rows = [(i, "word " * rng.randint(0, 400), rng.choice(["a", "a", "b", None])) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    one, two = (sorted(map(tuple, mixing.taken_words(docs.repartition(n)).collect())) for n in (1, 7))
+    assert one == two and sum(r[4] for r in one) > 0

@@ -8,7 +8,8 @@ random order, before any of its blocks comes a second time. Joining the drawn
 numbers with the blocks gives the mix.
 
 Null sources are a source of their own; null and wordless texts add no block and
-are taken 0 times. Equal rows are rows like any others.
+are taken 0 times. Equal rows are rows like any others. The order in a stream follows from
+what the documents hold, so the mix doesn't depend on how their table is cut into files.
 """
 
 from __future__ import annotations
@@ -152,7 +153,8 @@ def mix(
     shard_blocks: int = SHARD_BLOCKS,
     seed: int = 7,
 ) -> Mix:
-    """Mix documents with the columns ``row`` (unique), ``source`` and ``size`` (words).
+    """Mix documents with the columns ``row`` (unique), ``content`` (what the order of the
+    documents depends on), ``source`` and ``size`` (words).
 
     ``share`` is the size of the mix in parts of all words, ``most`` how often a
     word may come at most. The same rows and seed give the same mix.
@@ -161,7 +163,7 @@ def mix(
     found = source_targets(docs, share, most, weights)
     sources = spark.createDataFrame(found, "number int, source string, source_size long, target double")
     named = docs.join(sources.select("number", F.col("source").alias("_s")), F.col("source").eqNullSafe(F.col("_s")))
-    placed = running_total(named.drop("_s"), ["number"], "row", F.col("size"), "first_word")
+    placed = running_total(named.drop("_s"), ["number"], "row", F.col("size"), "first_word", "content").drop("content")
     draws = drawn_blocks(spark, found, block_words, shard_blocks, most, seed)
     times = draws.groupBy("number", "block").agg(F.count("*").alias("times"))
     end = F.col("first_word") + F.col("size")
@@ -180,7 +182,8 @@ def mix(
 def taken_words(docs: DataFrame) -> DataFrame:
     """``(doc_id, size, source_size, target, taken)`` for documents with the columns
     doc_id, source and text: how many of its words the mix takes, repeats counted."""
-    sized = numbered(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "row")
+    content = F.xxhash64("doc_id", "source", "text").alias("content")
+    sized = numbered(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), content), "row")
     found = mix(sized)
     taken = F.coalesce(F.sum((F.col("last") - F.col("first")) * F.col("times")), F.lit(0)).cast("long")
     rows = found.cuts.groupBy("row", "doc_id", "number", "size").agg(taken.alias("taken"))
@@ -195,7 +198,8 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     own spacing, and runs are joined by a line feed. Wordless texts go.
     """
     kept = numbered(docs, "_row")
-    sized = kept.select(F.col("_row").alias("row"), "source", word_count(F.col("text")).alias("size"))
+    content = F.xxhash64("doc_id", "source", "text").alias("content")
+    sized = kept.select(F.col("_row").alias("row"), "source", word_count(F.col("text")).alias("size"), content)
     cuts = mix(stored(sized), **settings).cuts.where("times > 0")
     runs = cuts.groupBy("row", "size").agg(F.sort_array(F.collect_list(F.struct("first", "last", "times"))).alias("runs"))
     passes = F.sequence(F.lit(1), F.array_max("runs.times").cast("int"))

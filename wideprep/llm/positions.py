@@ -19,20 +19,21 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
     return stored(df.withColumn(name, F.monotonically_increasing_id()))
 
 
-def running_total(df: DataFrame, group: list[str], row: str, value: Column, name: str) -> DataFrame:
+def running_total(df: DataFrame, group: list[str], row: str, value: Column, name: str, by: str | None = None) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the rows before this one in its group.
 
     The order within a group is arbitrary but fixed by ``row``, a column without
-    repeats or nulls. ``group`` columns hold no nulls. A group is cut into
+    repeats or nulls; with ``by`` it is fixed by that column, and by ``row`` only among
+    equal values of it. ``group`` columns hold no nulls. A group is cut into
     chunks by the hash of ``row``: each chunk is summed by itself, then starts from
     the total of the chunks before it, so a group with most rows still spreads.
     """
     chunk, base, own = (f"_{x}_{uuid.uuid4().hex[:8]}" for x in ("chunk", "base", "own"))
-    df = df.withColumn(chunk, F.pmod(F.xxhash64(row), F.lit(CHUNKS)).cast("int")).withColumn(own, value.cast("long"))
+    df = df.withColumn(chunk, F.pmod(F.xxhash64(by or row), F.lit(CHUNKS)).cast("int")).withColumn(own, value.cast("long"))
     before = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     totals = df.groupBy(*group, chunk).agg(F.sum(own).alias(base))
     totals = totals.withColumn(base, F.coalesce(F.sum(base).over(before), F.lit(0)))
-    within = Window.partitionBy(*group, chunk).orderBy(row).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*group, chunk).orderBy(*([by] if by else []), row).rowsBetween(Window.unboundedPreceding, -1)
     inner = df.withColumn(name, F.coalesce(F.sum(own).over(within), F.lit(0)))
     return inner.join(totals, [*group, chunk]).withColumn(name, F.col(name) + F.col(base)).drop(chunk, base, own)
 
