@@ -23,6 +23,7 @@ from wideprep.operators import grouped as G
 from wideprep.operators import moments as M
 from wideprep.operators import profile as P
 from wideprep.operators import split as S
+from wideprep.plans import bins as B
 from wideprep.plans import classify as K
 from wideprep.plans import compare as CP
 from wideprep.plans import explore as E
@@ -211,6 +212,12 @@ def feature_relevance(spark: SparkSession, folder: str) -> DataFrame:
     return M.feature_relevance(df, LABEL, sample_features(df))
 
 
+def feature_bins(spark: SparkSession, folder: str) -> DataFrame:
+    """The value ranges of each feature of samples that best tell the classes apart."""
+    df = _samples(spark, folder)
+    return B.feature_bins(df, LABEL, sample_features(df))
+
+
 def preview(spark: SparkSession, folder: str) -> DataFrame:
     """First rows of samples by key, label in front, 20 columns."""
     return C.preview(_samples(spark, folder), LABEL, order_by=[KEY])
