@@ -78,7 +78,9 @@ def all_links(
     while not rows.isEmpty():
         ranks = rows.groupBy("node").agg(F.sum("n").alias("typical")).join(sizes, "node")
         ranks = ranks.join(own_parts(parts(rows.select("node").distinct())), "node", "left")
-        ranks = stored(ranks.withColumn("shared", F.col("size") - F.coalesce("own", F.lit(0))).drop("own"))
+        ranks = ranks.withColumn("shared", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
+        # Others have at least what is in common, so a node may be done before it meets any.
+        ranks = stored(ranks.where(F.col("shared") + 2 >= least * (F.col("size") - 2)))
         order = Window.partitionBy("sketch").orderBy(F.desc("typical"), "node")
         ranked = rows.join(ranks, "node")
         first = stored(ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders))
@@ -90,7 +92,7 @@ def all_links(
         tried = tried.union(pairs)
         links = links.union(stored(verified(pairs).select("a", "b")))
         # Groups no larger than the number of leaders are done; so are leaders in others.
-        rest = rows.where(F.col("n") > leaders)
+        rest = ranked.where(F.col("n") > leaders)
         rest = rest.join(first.select("sketch", "node"), ["sketch", "node"], "left_anti")
         rows = mixed(rest, links)
         leaders *= 2
