@@ -30,8 +30,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_INT_RE = r"^[+-]?[0-9]+$"
-_DOUBLE_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity)$"
+#: Text of whole numbers and of all numbers.
+WHOLE = r"^[+-]?[0-9]+$"
+DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity)$"
 
 
 @dataclass
@@ -76,7 +77,7 @@ def _field(i: int) -> Column:
 
 
 def _int_like(v: Column) -> Column:
-    return v.rlike(_INT_RE)
+    return v.rlike(WHOLE)
 
 
 def _is_int(v: Column) -> Column:
@@ -88,7 +89,7 @@ def _is_bigint(v: Column) -> Column:
 
 
 def _is_double(v: Column) -> Column:
-    return v.rlike(_DOUBLE_RE) & v.try_cast("double").isNotNull()
+    return v.rlike(DOUBLE) & v.try_cast("double").isNotNull()
 
 
 def infer_schema(fields: DataFrame, names: Sequence[str]) -> T.StructType:
