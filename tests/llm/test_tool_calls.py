@@ -42,5 +42,21 @@ def test_problems_are_named_and_nothing_is_lost(spark):
     assert len(found) == 6
 
 
+def test_equal_numbers_are_written_alike(spark):
+    forms = {
+        "100": ["100", "1e2", "100.0", "1.00E+2", "1000e-1"],
+        "-0.0125": ["-0.0125", "-1.25e-2", "-0.01250"],
+        "0": ["0", "-0.0", "0e5"],
+        "9007199254740993": ["9007199254740993"],
+        "120000000000": ["1.2e11", "120000000000"],
+        "0.00000012": ["1.2e-7", "0.00000012"],
+    }
+    calls = [(1, f"{want} {i}", None, i, "find", f'{{"n":{x},"q":"1e2 \\" 1.0 {i}"}}') for want, all_forms in forms.items() for i, x in enumerate(all_forms)]
+    for (_, key), row in linked(spark, calls, []).items():
+        want, i = key.split()
+        assert f'{{"n":{want},"q":"1e2 \\" 1.0 {i}"}}' in row.json, key
+        assert ("n is not integer" in row.problems) == ("." in want), key
+
+
 def test_empty_tables(spark):
     assert linked(spark, [], []) == {}

@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,20 +104,22 @@ def token_pieces(
     little-endian unsigned 32-bit integers."""
     end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Arrow, not pandas, which turns whole numbers beside a null into floats.
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = piece_ids(tokenizer_path(name, folder))
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 ids = cache.text_ids(text or "") + end
                 for at in range(0, len(ids), step):
                     part = ids[at : at + step]
-                    rows.append((doc_id, at // step, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append({"doc_id": doc_id, "piece": at // step, "start": at // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)})
+            numbers = [(c, pa.int64()) for c in ("start", "length", "ids_crc32")]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([batch.schema.field("doc_id"), ("piece", pa.int32()), *numbers]))
 
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key}, piece int, start long, length long, ids_crc32 long"
-    return docs.select("doc_id", "text").mapInPandas(encode, schema)
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
 def packed_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, folder: str | None = None) -> DataFrame:

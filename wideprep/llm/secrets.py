@@ -14,14 +14,14 @@ import re
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wideprep.llm.texts import content_key
-from wideprep.plans.workspace import run_path
+from wideprep.plans.workspace import output_path
 
 #: Part of each ledger entry; change it whenever a rule changes.
-RULES_VERSION = "3"
+RULES_VERSION = "4"
 
 # A private key up to its END line, whatever stands between, but not past the next BEGIN
 # line. Without an END line: header lines, key characters and line feeds that follow,
@@ -40,13 +40,14 @@ RULES = (
     ("hex", re.compile(r"[0-9a-f]{16,}"), 16),
     # Public formats of credentials beside the general ones above.
     ("key_block", KEY_BLOCK, 0),
-    ("web_token", re.compile(r"\beyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"), 0),
+    ("web_token", re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"), 0),
     ("host_token", re.compile(r"\bgh[pousr]_[A-Za-z0-9]{36,}|\bglpat-[A-Za-z0-9_-]{20,}"), 0),
     ("chat_token", re.compile(r"\bxox[abprs]-[A-Za-z0-9-]{10,}"), 0),
     ("url_login", re.compile(r"\b[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,80}:(?P<v>[^\s/:@]{1,200})@"), 3),
 )
 KINDS = tuple(kind for kind, _, _ in RULES)
 FINDINGS = "array<struct<first:int,kind:int,last:int>>"
+LEDGER = f"content binary, rules string, found {FINDINGS}"
 
 
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
@@ -59,6 +60,13 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def entries(spark: SparkSession, ledger: str) -> DataFrame:
+    """``(content, found)`` under these rules, once each, though runs at the same time may
+    have added a content twice. A folder that a failed run left without files is empty."""
+    rows = spark.read.schema(LEDGER).parquet(ledger)
+    return rows.where(F.col("rules") == RULES_VERSION).select("content", "found").distinct()
+
+
 def scan_new(docs: DataFrame, ledger: str) -> DataFrame:
     """Scan the contents of ``docs`` that the ledger at ``ledger`` lacks under these
     rules, add them to it, and return the entries of this rule set."""
@@ -70,24 +78,28 @@ def scan_new(docs: DataFrame, ledger: str) -> DataFrame:
 
     contents = docs.select(content_key(F.col("text")).alias("content"), "text")
     try:
-        known = spark.read.parquet(ledger).where(F.col("rules") == RULES_VERSION).select("content")
-        contents = contents.join(known, "content", "left_anti")
+        contents = contents.join(entries(spark, ledger).select("content"), "content", "left_anti")
     except AnalysisException as problem:
         if problem.getCondition() != "PATH_NOT_FOUND":
             raise
     new = contents.groupBy("content").agg(F.first("text").alias("text"))
     new = new.select("content", F.lit(RULES_VERSION).alias("rules"), findings("text").alias("found"))
     new.write.mode("append").parquet(ledger)
-    return spark.read.parquet(ledger).where(F.col("rules") == RULES_VERSION).select("content", "found")
+    return entries(spark, ledger)
 
 
 def with_findings(docs: DataFrame, ledger: str | None = None) -> DataFrame:
-    """Adds ``found`` to every row: the findings in its text. Without a ``ledger`` the
-    run starts one of its own in the shared folder."""
-    entries = scan_new(docs, ledger or run_path(docs.sparkSession, "secret_ledger"))
-    entries = entries.where(F.size("found") > 0).withColumnsRenamed({"content": "_content", "found": "_found"})
-    joined = docs.join(entries, content_key(F.col("text")) == F.col("_content"), "left")
-    return joined.select(docs["*"], F.coalesce("_found", F.array().cast(FINDINGS)).alias("found"))
+    """Adds ``found`` to every row: the findings in its text. Without a ``ledger`` the one
+    in the shared folder serves, so runs after the first scan only contents new to it."""
+    known = scan_new(docs, ledger or output_path(docs.sparkSession, "secret_ledger"))
+    return joined_back(docs, content_key(F.col("text")), known)
+
+
+def joined_back(rows: DataFrame, content: Column, known: DataFrame) -> DataFrame:
+    """Adds ``found`` to every row: what the ledger's entries ``known`` have for its ``content``."""
+    known = known.where(F.size("found") > 0).withColumnsRenamed({"content": "_content", "found": "_found"})
+    joined = rows.join(known, content == F.col("_content"), "left")
+    return joined.select(rows["*"], F.coalesce("_found", F.array().cast(FINDINGS)).alias("found"))
 
 
 def spans_text(found: Column) -> Column:
@@ -96,10 +108,13 @@ def spans_text(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda x: F.concat_ws(":", kinds[x.kind], x.first, x.last)), ",")
 
 
-def secret_spans(docs: DataFrame) -> DataFrame:
+def secret_spans(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     """``(doc_id, n_assign, n_access, n_hex, base_sha256, spans)``: counts of the three
     general kinds, a digest of their spans, and all spans."""
-    found = with_findings(docs.select("doc_id", "text")).select("doc_id", "found")
+    known = scan_new(docs, ledger or output_path(docs.sparkSession, "secret_ledger"))
+    # Addresses are joined, not texts.
+    addressed = docs.select("doc_id", content_key(F.col("text")).alias("content"))
+    found = joined_back(addressed, F.col("content"), known).select("doc_id", "found")
     base = F.filter("found", lambda x: x.kind < 3)
 
     def count(kind: int) -> Column:

@@ -23,13 +23,41 @@ KEY = ["conv_id", "call_id"]
 # How the type of a JSON value starts in Spark, and its JSON Schema name.
 JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "BOOLEAN": "boolean", "BIGINT": "integer", "STRING": "string", "VOID": "null"}
 
+# JSON text falls into strings, numbers, and what stands between them.
+JSON_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'
+NUMBER = r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?$"
+
+
+def plain_number(number: Column) -> Column:
+    """A JSON number as digits without an exponent, or zeros that say nothing: ``1e2`` and
+    ``100.0`` both become ``100``."""
+    sign, whole, part, power = (F.regexp_extract(number, NUMBER, i) for i in range(1, 5))
+    power = F.coalesce(power.try_cast("int"), F.lit(0))
+    none = F.lit("")
+    # The point moves by ``power`` digits, over zeros where there are no others.
+    left = F.concat(F.repeat(F.lit("0"), F.greatest(-power, F.lit(0))), whole)
+    right = F.concat(part, F.repeat(F.lit("0"), F.greatest(power, F.lit(0))))
+    digits, point = F.concat(left, right), F.length(left) + power
+    above = F.regexp_replace(F.substring(digits, F.lit(1), point), "^0+(?=.)", "")
+    below = F.regexp_replace(F.substring(digits, point + 1, F.length(digits)), "0+$", "")
+    above = F.when(above == "", "0").otherwise(above)
+    zero = (above == "0") & (below == "")
+    return F.concat(F.when(zero, none).otherwise(sign), above, F.when(below == "", none).otherwise(F.concat(F.lit("."), below)))
+
+
+def plain_numbers(json: Column) -> Column:
+    """JSON text with every number in its one form; strings stay as they are."""
+    tokens = F.regexp_extract_all(json, F.lit(JSON_TOKEN), F.lit(0))
+    return F.array_join(F.transform(tokens, lambda x: F.when(x.rlike("^-?[0-9]"), plain_number(x)).otherwise(x)), "")
+
 
 def json_type(value: Column) -> Column:
     """The JSON Schema type of a JSON value; a number that isn't whole is ``number``."""
     kind, found = F.schema_of_variant(value), F.lit("number")
     for start, name in JSON_TYPES.items():
         found = F.when(kind.startswith(start), F.lit(name)).otherwise(found)
-    return F.when(kind.startswith("DECIMAL") & kind.endswith(",0)"), F.lit("integer")).otherwise(found)
+    number = F.when(kind.startswith("DECIMAL") | kind.startswith("DOUBLE"), F.try_variant_get(value, "$", "double"))
+    return F.when(number == F.rint(number), F.lit("integer")).otherwise(found)
 
 
 def argument_problems(arguments: Column, parameters: Column) -> Column:
@@ -113,6 +141,6 @@ def linked_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) ->
     problems = F.concat(found, F.when(called, argument_problems(F.col("given"), F.col("parameters"))).otherwise(F.array().cast("array<string>")))
     unread = F.when(F.col("given").isNull(), F.col("arguments")).alias("arguments_text")
     content = F.struct(F.col("given").alias("arguments"), unread, F.col("call_id").alias("id"), "name", F.col("result.content").alias("result"))
-    rows = rows.withColumn("problems", problems).withColumn("json", F.to_json(content))
+    rows = rows.withColumn("problems", problems).withColumn("json", plain_numbers(F.to_json(content)))
     turn = F.coalesce("turn", "result.turn").alias("turn")
     return rows.select(*KEY, "depth", turn, "name", (F.size("problems") == 0).alias("valid"), "problems", "json")

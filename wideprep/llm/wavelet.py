@@ -12,7 +12,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,19 +147,22 @@ def write_shards(
     """
     end = np.array([end_id], "<u4").tobytes()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Arrow, not pandas, which turns whole numbers beside a null into floats.
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = piece_ids(tokenizer_path(name, folder), KEPT_PIECES)
         shard, doc_ids, found, size = 0, [], [], 0
 
-        def closed() -> pd.DataFrame:
+        def closed() -> pa.RecordBatch:
             matrix = WaveletMatrix.build(np.frombuffer(b"".join(found), "<u4")).to_bytes()
             row = {"part": part, "shard": shard, "n_tokens": size, "doc_ids": doc_ids, "lengths": [len(x) // 4 for x in found], "matrix": matrix}
-            return pd.DataFrame([row])
+            types = {"part": pa.int32(), "shard": pa.int32(), "n_tokens": pa.int64(), "doc_ids": pa.list_(key_type), "lengths": pa.list_(pa.int64()), "matrix": pa.binary()}
+            return pa.RecordBatch.from_pylist([row], pa.schema(types))
 
         for batch in batches:
-            for part, doc_id, text in zip(batch["part"], batch["doc_id"], batch["text"], strict=True):
+            key_type = batch.schema.field("doc_id").type
+            for part, doc_id, text in zip(*(batch[c].to_pylist() for c in ("part", "doc_id", "text")), strict=True):
                 found.append(cache.text_ids(text or "") + end)
-                doc_ids.append(None if pd.isna(doc_id) else doc_id)
+                doc_ids.append(doc_id)
                 size += len(found[-1]) // 4
                 if size >= shard_tokens:
                     yield closed()
@@ -170,7 +173,7 @@ def write_shards(
     key = docs.schema["doc_id"].dataType.simpleString()
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered = ordered.withColumn("part", F.spark_partition_id())
-    ordered.mapInPandas(encode, SHARD.format(key=key)).write.option("compression", "zstd").parquet(path)
+    ordered.mapInArrow(encode, SHARD.format(key=key)).write.option("compression", "zstd").parquet(path)
 
 
 def read_documents(shards: DataFrame) -> DataFrame:
@@ -178,17 +181,21 @@ def read_documents(shards: DataFrame) -> DataFrame:
     the ids before it in all shards, its own, and their checksum as little-endian
     unsigned 32-bit integers."""
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.itertuples():
-                ids = WaveletMatrix.from_bytes(row.matrix).values().astype("<u4")
-                ends = np.cumsum(row.lengths)
-                starts = ends - row.lengths
+            for i in range(batch.num_rows):
+                part, shard, matrix = (batch[c][i].as_py() for c in ("part", "shard", "matrix"))
+                ids = WaveletMatrix.from_bytes(matrix).values().astype("<u4")
+                doc_ids, lengths = batch["doc_ids"][i].values, batch["lengths"][i].values.to_numpy()
+                ends = np.cumsum(lengths)
+                starts = ends - lengths
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends, strict=True)]
-                yield pd.DataFrame({"part": row.part, "shard": row.shard, "doc_id": row.doc_ids, "start": starts, "n_tokens": row.lengths, "ids_crc32": sums})
+                place = (pa.array([x] * len(lengths), pa.int32()) for x in (part, shard))
+                numbers = (pa.array(x, pa.int64()) for x in (starts, lengths, sums))
+                yield pa.RecordBatch.from_arrays([*place, doc_ids, *numbers], ["part", "shard", "doc_id", "start", "n_tokens", "ids_crc32"])
 
     key = shards.schema["doc_ids"].dataType.elementType.simpleString()
-    found = shards.mapInPandas(decode, f"part int, shard int, doc_id {key}, start long, n_tokens long, ids_crc32 long")
+    found = shards.mapInArrow(decode, f"part int, shard int, doc_id {key}, start long, n_tokens long, ids_crc32 long")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before_part"))
     inside = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
