@@ -3,7 +3,10 @@
 A few measures of each whole text are compared with thresholds of its language and
 source. These come from quantile sketches, which tasks build by themselves and merge,
 so no group has to be sorted or gathered: a text fails if a measure lies far above the
-middle half of its group and above nearly all of the group.
+middle half of its group. How far is counted in widths of that middle half. Where it is
+narrow, as most texts have no repeated line at all, the sketches of the group's language
+and of all texts lend theirs, and the least that a typical text can have is one width, too.
+So junk can't set its own limit before it makes up a quarter of a group.
 
 A null text has no word and fails. Null languages and sources form groups of their
 own. Equal rows are rows like any others.
@@ -25,11 +28,11 @@ FEWEST_WORDS = 50
 MOST_REPEATED = 0.5
 #: How many times the middle half's width a measure may lie above it.
 REACH = 3.0
-#: A measure passes up to this quantile of its group, however narrow the middle half.
-NEARLY_ALL = 0.99
 #: Size of a sketch; ranks are off by about a thousandth.
 SKETCH_SIZE = 3000
-MEASURES = ("symbol_share", "duplicate_line_share", "repeat_share", "mean_word_chars")
+#: Each measure with what it is a share of, and how much of that a single case adds: one
+#: repeated window covers three words twice.
+MEASURES = {"symbol_share": ("word_chars", 1), "duplicate_line_share": ("n_lines", 1), "repeat_share": ("n_words", 6), "mean_word_chars": ("n_words", 1)}
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -84,15 +87,29 @@ def measured(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "lang", "source", *[c.cast("long").alias(name) for name, c in counts.items()])
 
 
-def thresholds(rows: DataFrame, groups: tuple[str, ...] = ("lang", "source"), reach: float = REACH) -> DataFrame:
-    """The highest value of each measure that passes, as ``max_<measure>`` per group."""
-    sketches = rows.groupBy(*groups).agg(*[F.kll_sketch_agg_double(m, F.lit(SKETCH_SIZE)).alias(m) for m in MEASURES])
+def middle_half(sketch: str | Column) -> Column:
+    """Width of the middle half of what a sketch has seen."""
+    low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+    return high - low
+
+
+def thresholds(rows: DataFrame, reach: float = REACH) -> DataFrame:
+    """``(lang, source, max_<measure>)``: the highest value of each measure that passes."""
+    columns = [*MEASURES, *{size for size, _ in MEASURES.values()}]
+    sketches = rows.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(F.col(c).cast("double"), F.lit(SKETCH_SIZE)).alias(c) for c in columns])
+    sketches = stored(sketches)
+    widths = [middle_half(F.kll_merge_agg_double(m)).alias(f"_{m}") for m in MEASURES]
+    by_language = sketches.groupBy(F.col("lang").alias("_lang")).agg(*widths)
+    overall = None if sketches.isEmpty() else sketches.agg(*widths).first()
 
     def highest(measure: str) -> Column:
-        low, high, top = (F.kll_sketch_get_quantile_double(measure, F.lit(q)) for q in (0.25, 0.75, NEARLY_ALL))
-        return F.greatest(high + reach * (high - low), top)
+        size, case = MEASURES[measure]
+        least = case / F.greatest(F.kll_sketch_get_quantile_double(size, F.lit(0.5)), F.lit(1.0))
+        width = F.greatest(middle_half(measure), f"_{measure}", F.lit(overall[f"_{measure}"] if overall else 0.0), least)
+        return F.kll_sketch_get_quantile_double(measure, F.lit(0.75)) + reach * width
 
-    return sketches.select(*groups, *[highest(m).alias(f"max_{m}") for m in MEASURES])
+    both = sketches.join(by_language, F.col("lang").eqNullSafe(F.col("_lang")))
+    return both.select("lang", "source", *[highest(m).alias(f"max_{m}") for m in MEASURES])
 
 
 def judged(docs: DataFrame) -> DataFrame:
