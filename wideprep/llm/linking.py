@@ -35,10 +35,14 @@ def first_pairs(rows: DataFrame) -> DataFrame:
 
 
 def mixed(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows ``(node, sketch)`` of groups that hold several classes, with each node's
-    class as ``label`` and the group's size as ``n``."""
-    rows = rows.select("node", "sketch").join(components(links), "node", "left")
-    rows = rows.withColumn("label", F.coalesce("label", "node"))
+    """The rows ``(node, sketch, label)`` of groups that still hold several classes after new
+    ``links`` merged some, with each node's class as ``label`` and the group's size as ``n``."""
+    rows = rows.select("node", "sketch", "label")
+    if not links.isEmpty():
+        labels = rows.select("node", "label").distinct()
+        between = links.join(labels.toDF("a", "label_a"), "a").join(labels.toDF("b", "label_b"), "b")
+        merged = components(between.select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))).toDF("label", "merged")
+        rows = rows.join(merged, "label", "left").select("node", "sketch", F.coalesce("merged", "label").alias("label"))
     groups = rows.groupBy("sketch").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
     return stored(rows.join(groups.where("low < high").select("sketch", "n"), "sketch"))
 
@@ -74,7 +78,7 @@ def all_links(
     tried = stored(first_pairs(rows))
     links = stored(verified(tried).select("a", "b"))
     leaders = LEADERS
-    rows = mixed(rows, links)
+    rows = mixed(rows.withColumn("label", F.col("node")), links)
     while not rows.isEmpty():
         ranks = rows.groupBy("node").agg(F.sum("n").alias("typical")).join(sizes, "node")
         ranks = ranks.join(own_parts(parts(rows.select("node").distinct())), "node", "left")
@@ -90,10 +94,11 @@ def all_links(
         pairs = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"))
         tried = tried.union(pairs)
-        links = links.union(stored(verified(pairs).select("a", "b")))
+        new = stored(verified(pairs).select("a", "b"))
+        links = links.union(new)
         # Groups no larger than the number of leaders are done; so are leaders in others.
         rest = ranked.where(F.col("n") > leaders)
         rest = rest.join(first.select("sketch", "node"), ["sketch", "node"], "left_anti")
-        rows = mixed(rest, links)
-        leaders *= 2
+        rows = mixed(rest, new)
+        leaders *= 4
     return links

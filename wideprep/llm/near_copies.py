@@ -17,7 +17,7 @@ A null text counts as empty. Texts under five words are one window each.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 
 import numpy as np
@@ -38,6 +38,8 @@ SIMILARITY = 0.8
 JOINED, GROUPS = 3, 40
 #: Words sketched at a time, to bound a task's memory.
 BATCH_WORDS = 1 << 18
+#: Texts that travel together to be compared; longer ones than so many windows go alone.
+BLOCK_TEXTS, BLOCK_WINDOWS = 128, 2000
 
 
 def sketches(texts: Sequence[list[str]], count: int, seed: int = 0) -> np.ndarray:
@@ -169,17 +171,72 @@ def word_windows(text: Column) -> Column:
     return F.transform(F.array(F.split(text, r"\s+")), hashed)[0]
 
 
+def blocks(groups: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``(node, block)`` for every node that shares a group ``(node, sketch)`` with others.
+    Nodes with the same largest group are dealt over blocks of bounded size."""
+    shared = groups.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
+    homes = groups.join(shared, "sketch").groupBy("node").agg(F.max(F.struct("n", "sketch")).alias("home")).join(sizes, "node")
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.n") / BLOCK_TEXTS))
+    alone = F.col("size") > BLOCK_WINDOWS
+    return homes.select("node", F.when(alone, F.xxhash64("node")).otherwise(F.xxhash64("home.sketch", part)).alias("block"))
+
+
+class ComparedTexts:
+    """Texts as numbered windows, each worked out once for all its comparisons."""
+
+    def __init__(self, least: float):
+        self.least = least
+        self.numbers: dict[tuple, int] = {}
+        self.texts: dict[int, tuple[list[int], set]] = {}
+
+    def add(self, node: int, text: str) -> None:
+        found = [self.numbers.setdefault(w, len(self.numbers)) for w in windows(text)]
+        distinct: set = set(found)
+        if len(distinct) < len(found):
+            seen: Counter = Counter()
+            for x in found:
+                seen[x] += 1
+                if seen[x] > 1:
+                    distinct.add((x, seen[x]))
+        self.texts[node] = found, distinct
+
+    def similarity(self, a: int, b: int) -> float:
+        """As :func:`similarity`. What two texts have in common in any order is quickly
+        counted, and no less than what they have in the same order."""
+        (one, all_one), (two, all_two) = self.texts[a], self.texts[b]
+        if len(all_one & all_two) * (1 + self.least) < self.least * (len(one) + len(two)) - 1e-6:
+            return 0.0
+        return similarity(one, two, self.least)
+
+
 def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs whose texts are similar enough."""
+    """The pairs ``(a, b)`` whose texts are similar enough, from ``(node, text, block)``.
 
-    @F.pandas_udf("double")
-    def compare(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([similarity(windows(x), windows(y), least) for x, y in zip(left, right, strict=True)])
+    All pairs between two blocks are compared in one place. So a text travels once for each
+    block that it meets, not once for each pair.
+    """
 
-    one = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    two = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    both = pairs.join(one, "a").join(two, "b")
-    return both.withColumn("similarity", compare("text_a", "text_b")).where("similarity > 0").select("a", "b", "similarity")
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place, held = None, ComparedTexts(least)
+        for batch in batches:
+            found = []
+            for one, two, a, b, text in zip(*(batch[c] for c in ("one", "two", "a", "b", "text")), strict=True):
+                if place != (one, two):
+                    place, held = (one, two), ComparedTexts(least)
+                if text is not None:
+                    held.add(a, text)
+                elif held.similarity(a, b):
+                    found.append((a, b))
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="i8")
+
+    ends = [texts.select(F.col("node").alias(k), F.col("block").alias(f"block_{k}")) for k in "ab"]
+    placed = pairs.select("a", "b").join(ends[0], "a").join(ends[1], "b")
+    placed = stored(placed.select(F.least("block_a", "block_b").alias("one"), F.greatest("block_a", "block_b").alias("two"), "a", "b"))
+    needed = placed.select("one", "two", F.explode(F.array("a", "b")).alias("node")).distinct().join(texts.select("node", "text"), "node")
+    needed = needed.select("one", "two", F.col("node").alias("a"), F.col("node").alias("b"), "text")
+    rows = needed.unionByName(placed.withColumn("text", F.lit(None).cast("string")))
+    rows = rows.repartition("one", "two").sortWithinPartitions("one", "two", F.col("text").isNull())
+    return rows.mapInPandas(compare, "a long, b long")
 
 
 def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -192,9 +249,7 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     groups = texts.select("node", F.explode("sketches").alias("sketch"))
     # Only texts in company are read again, often; they are few.
-    company = groups.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
-    company = groups.join(company, "sketch").select("node").distinct()
-    read = stored(texts.select("node", "text").join(company, "node", "left_semi"))
+    read = stored(texts.select("node", "text").join(blocks(groups, texts.select("node", "size")), "node"))
 
     def parts(nodes: DataFrame) -> DataFrame:
         return read.join(nodes, "node", "left_semi").select("node", F.explode_outer(word_windows(F.col("text"))).alias("part"))
