@@ -203,13 +203,13 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     cuts = mix(stored(sized), **settings).cuts.where("times > 0")
     runs = cuts.groupBy("row", "size").agg(F.sort_array(F.collect_list(F.struct("first", "last", "times"))).alias("runs"))
     passes = F.sequence(F.lit(1), F.array_max("runs.times").cast("int"))
-    runs = runs.select(F.col("row").alias("_row"), F.col("size").alias("_size"), "runs", F.explode(passes).alias("_pass"))
+    runs = runs.select(F.col("row").alias("_row"), F.col("size").alias("_size"), F.col("runs").alias("_runs"), F.explode(passes).alias("_pass"))
 
     @F.pandas_udf("string")
     def text_taken(text: pd.Series, size: pd.Series, runs: pd.Series, turn: pd.Series) -> pd.Series:
         return pd.Series([cut_text(*x) for x in zip(text, size, runs, turn, strict=True)], dtype=object)
 
-    taken = kept.join(runs, "_row").withColumn("text", text_taken("text", "_size", "runs", "_pass"))
+    taken = kept.join(runs, "_row").withColumn("text", text_taken("text", "_size", "_runs", "_pass"))
     return taken.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

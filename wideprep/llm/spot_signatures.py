@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wideprep.llm.graph import components
-from wideprep.llm.linking import first_pairs
+from wideprep.llm.linking import all_links
 from wideprep.llm.positions import numbered, stored, with_following
 
 # Frequent function words of English, German, French and Spanish; column mark, line feed.
@@ -93,7 +93,8 @@ def alike_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     Sets are compared only within and next to their own length class, as sets of very
     different length can't be alike, and only if they share one of the few signatures
     that come first in hash order, as all pairs alike enough do. Documents with the
-    same fingerprint are compared once.
+    same fingerprint are compared once. Sets that meet are compared until no two alike
+    ones can be left in different classes, however many share a signature.
     """
     found = stored(docs.select("doc_id", signatures(F.coalesce("text", F.lit(""))).alias("found")))
     sets = numbered(found.select("found").distinct(), "node")
@@ -101,11 +102,18 @@ def alike_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     length = F.floor(F.log(size.cast("double")) / math.log(1 / least)).cast("int")
     first = F.slice("found", 1, (size - F.ceil(size * least - 1e-9) + 1).cast("int"))
     keys = F.flatten(F.transform(first, lambda x: F.array(F.xxhash64(x, length), F.xxhash64(x, length + 1))))
-    pairs = first_pairs(sets.where(size > 0).select("node", F.explode(keys).alias("sketch")))
+    groups = sets.where(size > 0).select("node", F.explode(keys).alias("sketch")).distinct()
     one, two = (sets.select(F.col("node").alias(k), F.col("found").alias(f"set_{k}")) for k in "ab")
-    a, b = F.size("set_a"), F.size("set_b")
-    near = pairs.join(one, "a").join(two, "b").where(F.least(a, b) >= least * F.greatest(a, b))
-    links = components(near.where(likeness(F.col("set_a"), F.col("set_b")) >= least).select("a", "b"))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        a, b = F.size("set_a"), F.size("set_b")
+        near = pairs.join(one, "a").join(two, "b").where(F.least(a, b) >= least * F.greatest(a, b))
+        return near.where(likeness(F.col("set_a"), F.col("set_b")) >= least)
+
+    def parts(nodes: DataFrame) -> DataFrame:
+        return sets.join(nodes, "node", "left_semi").select("node", F.explode("found").alias("part"))
+
+    links = components(all_links(groups, sets.select("node", size.alias("size")), least, verified, parts))
     labels = sets.join(links, "node", "left").select("found", F.coalesce("label", "node").alias("label"))
     rows = stored(found.join(labels, "found").select("doc_id", "label"))
     return rows.join(rows.groupBy("label").agg(F.min("doc_id").alias("class_id")), "label").select("doc_id", "class_id")
