@@ -43,8 +43,14 @@ def mixed(rows: DataFrame, links: DataFrame) -> DataFrame:
         between = links.join(labels.toDF("a", "label_a"), "a").join(labels.toDF("b", "label_b"), "b")
         merged = components(between.select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))).toDF("label", "merged")
         rows = rows.join(merged, "label", "left").select("node", "sketch", F.coalesce("merged", "label").alias("label"))
+    return stored(several_classes(rows))
+
+
+def several_classes(rows: DataFrame) -> DataFrame:
+    """The rows ``(node, sketch, label)`` of groups with several labels, and their size ``n``."""
+    rows = rows.select("node", "sketch", "label")
     groups = rows.groupBy("sketch").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-    return stored(rows.join(groups.where("low < high").select("sketch", "n"), "sketch"))
+    return rows.join(groups.where("low < high").select("sketch", "n"), "sketch")
 
 
 def own_parts(parts: DataFrame) -> DataFrame:

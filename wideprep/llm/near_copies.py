@@ -7,10 +7,11 @@ passages in the same order. Texts that share three sketches in a row are candida
 every text is in forty groups of such. A banded alignment then measures what they have in
 common.
 
-Copies count once: everything up to the classes works on different texts. A group of
-candidates is first compared with a few of its members, as texts that these link need
-no comparison with each other. What stays mixed is compared until no two texts of
-different classes are left uncompared (see ``wideprep.llm.linking``).
+Copies count once: everything up to the classes works on different texts. Candidates
+are compared in blocks of bounded size. First each text meets one block of its largest
+group, with the group's most typical members in every block; this links most. Then
+texts meet the blocks of other classes that they still share groups with, so that no
+two candidates of different classes are left uncompared.
 
 A null text counts as empty. Texts under five words are one window each.
 """
@@ -22,11 +23,11 @@ from collections.abc import Hashable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wideprep.llm.graph import components
-from wideprep.llm.linking import all_links
+from wideprep.llm.linking import mixed, own_parts, several_classes
 from wideprep.llm.mixing import scrambled
 from wideprep.llm.positions import numbered, stored
 from wideprep.llm.texts import content_key
@@ -38,8 +39,12 @@ SIMILARITY = 0.8
 JOINED, GROUPS = 3, 40
 #: Words sketched at a time, to bound a task's memory.
 BATCH_WORDS = 1 << 18
-#: Texts that travel together to be compared; longer ones than so many windows go alone.
-BLOCK_TEXTS, BLOCK_WINDOWS = 128, 2000
+#: Texts that are compared in one place, and their windows, on average at most.
+BLOCK_TEXTS, BLOCK_WINDOWS = 512, 100_000
+#: Members of a large group that are compared with all others, and their windows at most.
+TYPICAL, TYPICAL_WINDOWS = 32, 2000
+#: Windows that are told apart when counting what all pairs in a place have in common.
+COLUMNS = 8192
 
 
 def sketches(texts: Sequence[list[str]], count: int, seed: int = 0) -> np.ndarray:
@@ -171,72 +176,129 @@ def word_windows(text: Column) -> Column:
     return F.transform(F.array(F.split(text, r"\s+")), hashed)[0]
 
 
-def blocks(groups: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``(node, block)`` for every node that shares a group ``(node, sketch)`` with others.
-    Nodes with the same largest group are dealt over blocks of bounded size."""
-    shared = groups.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
-    homes = groups.join(shared, "sketch").groupBy("node").agg(F.max(F.struct("n", "sketch")).alias("home")).join(sizes, "node")
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.n") / BLOCK_TEXTS))
-    alone = F.col("size") > BLOCK_WINDOWS
-    return homes.select("node", F.when(alone, F.xxhash64("node")).otherwise(F.xxhash64("home.sketch", part)).alias("block"))
+def dealt(homes: DataFrame) -> DataFrame:
+    """Adds ``blocks`` and ``block`` to rows ``(node, home, size)``: nodes with the same home
+    are dealt by hash over as many blocks as keep each of bounded size."""
+    needed = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_WINDOWS)
+    blocks = homes.groupBy("home").agg(F.ceil(needed).alias("blocks"))
+    return homes.join(blocks, "home").withColumn("block", block("home", F.pmod(F.xxhash64("node"), F.col("blocks"))))
+
+
+def block(home: str, part: Column) -> Column:
+    return F.xxhash64(home, part.cast("long"))
+
+
+def first_places(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``(place, node, label)``: where texts are compared first, from rows ``(node, sketch, n)``
+    of groups with ``n`` members.
+
+    Every text goes to one block of its largest group. The most typical members, in company
+    with most others, go to all blocks of theirs, so that these don't stay apart.
+    """
+    homes = rows.groupBy("node").agg(F.max(F.struct("n", "sketch"))["sketch"].alias("home"), F.sum("n").alias("typical"))
+    placed = stored(dealt(homes.join(sizes, "node")))
+    order = Window.partitionBy("home").orderBy(F.desc("typical"), "node")
+    several = placed.where((F.col("blocks") > 1) & (F.col("size") <= TYPICAL_WINDOWS))
+    typical = several.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TYPICAL)
+    typical = typical.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    places = placed.select(F.col("block").alias("place"), "node").union(typical.select(block("home", F.col("part")), "node"))
+    return places.distinct().withColumn("label", F.col("node"))
+
+
+def last_places(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``(place, node, label)``: where texts meet all those of other classes that they share a
+    group with, from rows ``(node, sketch, label, n)`` of groups with several classes.
+
+    A place is a pair of blocks. Texts of one class share blocks, and two blocks of the
+    same class don't meet.
+    """
+    nodes = rows.groupBy("node", "label").agg(F.max(F.struct("n", "sketch"))["sketch"].alias("group"))
+    classes = nodes.groupBy("label").agg((F.count("*") > 1).alias("linked"))
+    homes = nodes.join(classes, "label").select("node", F.when(F.col("linked"), F.xxhash64("label")).otherwise(F.col("group")).alias("home"))
+    rows = rows.join(dealt(homes.join(sizes, "node")).select("node", "block"), "node")
+    met = rows.groupBy("sketch", F.col("block").alias("other")).agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    rows = rows.join(met, "sketch").where("low != label or high != label")
+    place = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
+    return rows.select(place.alias("place"), "node", "label").distinct()
 
 
 class ComparedTexts:
-    """Texts as numbered windows, each worked out once for all its comparisons."""
+    """Texts that are compared with each other."""
 
     def __init__(self, least: float):
         self.least = least
         self.numbers: dict[tuple, int] = {}
-        self.texts: dict[int, tuple[list[int], set]] = {}
+        self.nodes: list[int] = []
+        self.labels: list[int] = []
+        self.texts: list[list[int]] = []
+        #: The windows of each text with repeats numbered anew, so that none occurs twice.
+        self.parts: list[list[int]] = []
 
-    def add(self, node: int, text: str) -> None:
+    def add(self, node: int, label: int, text: str) -> None:
         found = [self.numbers.setdefault(w, len(self.numbers)) for w in windows(text)]
-        distinct: set = set(found)
-        if len(distinct) < len(found):
+        parts = found
+        if len(set(found)) < len(found):
             seen: Counter = Counter()
+            parts = []
             for x in found:
+                parts.append(self.numbers.setdefault((x, seen[x]), len(self.numbers)) if seen[x] else x)
                 seen[x] += 1
-                if seen[x] > 1:
-                    distinct.add((x, seen[x]))
-        self.texts[node] = found, distinct
-
-    def similarity(self, a: int, b: int) -> float:
-        """As :func:`similarity`. What two texts have in common in any order is quickly
-        counted, and no less than what they have in the same order."""
-        (one, all_one), (two, all_two) = self.texts[a], self.texts[b]
-        if len(all_one & all_two) * (1 + self.least) < self.least * (len(one) + len(two)) - 1e-6:
-            return 0.0
-        return similarity(one, two, self.least)
-
-
-def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts are similar enough, from ``(node, text, block)``.
-
-    All pairs between two blocks are compared in one place. So a text travels once for each
-    block that it meets, not once for each pair.
-    """
+        self.nodes.append(node)
+        self.labels.append(label)
+        self.texts.append(found)
+        self.parts.append(parts)
+
+    def most_in_common(self) -> np.ndarray:
+        """For all pairs, no less than the windows they have in common in any order. Where many
+        windows are shared, some are counted as if they were the same."""
+        parts = np.array([x for p in self.parts for x in p], dtype="i8")
+        text = np.repeat(np.arange(len(self.parts)), [len(p) for p in self.parts])
+        shared = np.bincount(parts) > 1
+        columns = min(int(shared.sum()), COLUMNS)
+        if not columns:
+            return np.zeros((len(self.parts),) * 2)
+        column = (np.cumsum(shared) - 1) % columns
+        cell = (text * columns + column[parts])[shared[parts]]
+        held = np.bincount(cell, minlength=len(self.parts) * columns).astype("f4").reshape(-1, columns)
+        return held @ held.T
+
+    def links(self) -> Iterator[tuple[int, int]]:
+        """Alike pairs of nodes, as many as it takes to connect the labels of all alike ones."""
+        if len(set(self.labels)) < 2:
+            return
+        sizes, labels = np.array([len(t) for t in self.texts]), np.array(self.labels)
+        near = self.most_in_common() * (1 + self.least) >= self.least * (sizes[:, None] + sizes) - 1e-3
+        joined = {x: x for x in self.labels}
+
+        def top(x: int) -> int:
+            while joined[x] != x:
+                joined[x] = x = joined[joined[x]]
+            return x
+
+        for i, j in np.argwhere(np.triu(near & (labels[:, None] != labels), 1)).tolist():
+            a, b = top(self.labels[i]), top(self.labels[j])
+            if a != b and similarity(self.texts[i], self.texts[j], self.least):
+                joined[a] = b
+                yield self.nodes[i], self.nodes[j]
+
+
+def alike(places: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links ``(a, b)`` that connect all alike texts of different labels within each place."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place, held = None, ComparedTexts(least)
         for batch in batches:
-            found = []
-            for one, two, a, b, text in zip(*(batch[c] for c in ("one", "two", "a", "b", "text")), strict=True):
-                if place != (one, two):
-                    place, held = (one, two), ComparedTexts(least)
-                if text is not None:
-                    held.add(a, text)
-                elif held.similarity(a, b):
-                    found.append((a, b))
+            found: list[tuple[int, int]] = []
+            for here, node, label, text in zip(*(batch[c] for c in ("place", "node", "label", "text")), strict=True):
+                if here != place:
+                    found += held.links()
+                    place, held = here, ComparedTexts(least)
+                held.add(node, label, text)
             yield pd.DataFrame(found, columns=["a", "b"], dtype="i8")
+        yield pd.DataFrame(list(held.links()), columns=["a", "b"], dtype="i8")
 
-    ends = [texts.select(F.col("node").alias(k), F.col("block").alias(f"block_{k}")) for k in "ab"]
-    placed = pairs.select("a", "b").join(ends[0], "a").join(ends[1], "b")
-    placed = stored(placed.select(F.least("block_a", "block_b").alias("one"), F.greatest("block_a", "block_b").alias("two"), "a", "b"))
-    needed = placed.select("one", "two", F.explode(F.array("a", "b")).alias("node")).distinct().join(texts.select("node", "text"), "node")
-    needed = needed.select("one", "two", F.col("node").alias("a"), F.col("node").alias("b"), "text")
-    rows = needed.unionByName(placed.withColumn("text", F.lit(None).cast("string")))
-    rows = rows.repartition("one", "two").sortWithinPartitions("one", "two", F.col("text").isNull())
-    return rows.mapInPandas(compare, "a long, b long")
+    rows = places.join(texts.select("node", "text"), "node").select("place", "node", "label", "text")
+    return rows.repartition("place").sortWithinPartitions("place").mapInPandas(compare, "a long, b long")
 
 
 def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -246,15 +308,21 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     keyed = docs.select("doc_id", "text", content_key(F.col("text")).alias("content"))
     once = keyed.groupBy("content").agg(F.coalesce(F.first("text"), F.lit("")).alias("text"))
     texts = numbered(sketched(once).withColumn("size", n_windows(F.col("text"))), "node")
+    sizes = texts.select("node", "size")
 
     groups = texts.select("node", F.explode("sketches").alias("sketch"))
-    # Only texts in company are read again, often; they are few.
-    read = stored(texts.select("node", "text").join(blocks(groups, texts.select("node", "size")), "node"))
+    shared = groups.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
+    rows = stored(groups.join(shared, "sketch"))
+    links = stored(alike(stored(first_places(rows, sizes)), texts, least))
 
-    def parts(nodes: DataFrame) -> DataFrame:
-        return read.join(nodes, "node", "left_semi").select("node", F.explode_outer(word_windows(F.col("text"))).alias("part"))
+    # A text needs no more comparisons if too much of it is in no other text that is left.
+    rest = mixed(rows.withColumn("label", F.col("node")), links)
+    left = texts.join(rest.select("node").distinct(), "node", "left_semi")
+    own = own_parts(left.select("node", F.explode_outer(word_windows(F.col("text"))).alias("part")))
+    own = own.join(sizes, "node").where(F.col("size") - F.col("own") + 2 < least * (F.col("size") - 2))
+    rest = stored(several_classes(rest.join(own, "node", "left_anti")))
+    links = stored(links.union(alike(stored(last_places(rest, sizes)), texts, least)).distinct())
 
-    links = all_links(groups, texts.select("node", "size"), least, lambda pairs: verified(pairs, read, least), parts)
     ends = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n_links"))
     nodes = texts.select("content", "node").join(components(links), "node", "left").join(ends, "node", "left")
     nodes = nodes.select("content", F.coalesce("label", "node").alias("label"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
