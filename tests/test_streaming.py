@@ -53,3 +53,17 @@ def test_csv_ingest_reads_each_file_once(spark, scratch):
         A.start_csv_ingest(spark, landing, schema, "id,x", out, bad, ck, min_fields=2).awaitTermination()
     assert sorted(tuple(r) for r in A.read_appended(spark, out).collect()) == [(1, "a"), (3, "b"), (4, "c")]
     assert [r.line for r in A.read_appended(spark, bad).collect()] == ["2"]
+
+
+def test_small_csv_files_share_a_micro_batch(spark, scratch):
+    landing = os.path.join(scratch, "in")
+    os.makedirs(landing)
+    for i in range(6):
+        with open(os.path.join(landing, f"f{i}.csv"), "w") as fh:
+            fh.write(f"id,x\n{i},a\n")
+    schema = spark.createDataFrame([], "id int, x string").schema
+    for name, limit, batches in (("all", {}, 1), ("bytes", {"bytes_per_trigger": 20}, 3), ("files", {"files_per_trigger": 1}, 6)):
+        out, bad, ck = (os.path.join(scratch, name, n) for n in ("out", "bad", "ck"))
+        A.start_csv_ingest(spark, landing, schema, "id,x", out, bad, ck, min_fields=2, **limit).awaitTermination()
+        assert sorted(r.id for r in A.read_appended(spark, out).collect()) == list(range(6))
+        assert len([n for n in os.listdir(out) if n.startswith("batch=")]) == batches

@@ -80,14 +80,18 @@ def start_csv_ingest(
     checkpoint: str,
     min_fields: int | None = None,
     sep: str = ",",
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
+    bytes_per_trigger: int = 1 << 30,
 ) -> StreamingQuery:
     """Ingest CSV files landing in ``folder`` into a typed table with a fixed
     schema; lines with fewer than ``min_fields`` fields go to quarantine with
-    their file. Each file is picked up once."""
+    their file. Each file is picked up once. A micro-batch takes files up to
+    ``bytes_per_trigger``, so many small ones share its fixed costs, or
+    ``files_per_trigger`` files if that is given."""
+    limit = ("maxBytesPerTrigger", bytes_per_trigger) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
     lines = (
-        spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+        spark.readStream.option(*limit)
         .option("recursiveFileLookup", "true")
         .text(folder)
         .selectExpr("value", "_metadata.file_path AS file_path")
