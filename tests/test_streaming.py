@@ -67,3 +67,13 @@ def test_small_csv_files_share_a_micro_batch(spark, scratch):
         A.start_csv_ingest(spark, landing, schema, "id,x", out, bad, ck, min_fields=2, **limit).awaitTermination()
         assert sorted(r.id for r in A.read_appended(spark, out).collect()) == list(range(6))
         assert len([n for n in os.listdir(out) if n.startswith("batch=")]) == batches
+
+
+def test_running_profile_keeps_no_copy_of_a_micro_batch(spark, scratch):
+    df = spark.createDataFrame([(1, "a", 0), (None, "b", 1)], "k int, s string, y int")
+    tables = I.ProfileTables(os.path.join(scratch, "profile"))
+    kept = []
+    df.persist = lambda *_: kept.append(1) or df
+    I.profile_batch_handler(df.schema, tables, "y")(df, 0)
+    assert not kept
+    assert canon(spark.read.parquet(tables.profile).collect()) == canon(P.column_profile(df).collect())

@@ -102,7 +102,6 @@ def profile_batch_handler(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
         cols, classes = _batch_partials(batch, label)
         if batch_id > 0:
             prev_cols = spark.read.parquet(tables.state_version("cols", batch_id - 1))
@@ -112,7 +111,6 @@ def profile_batch_handler(
         merged_cols = _merge_cols(cols).coalesce(1)
         merged_cols.write.mode("overwrite").parquet(tables.state_version("cols", batch_id))
         _merge_classes(classes).write.mode("overwrite").parquet(tables.state_version("classes", batch_id))
-        batch.unpersist()
         state_cols = spark.read.parquet(tables.state_version("cols", batch_id))
         state_classes = spark.read.parquet(tables.state_version("classes", batch_id))
         write_results(spark, schema, state_cols, state_classes, tables)
