@@ -1,10 +1,10 @@
 """Profiles, summaries and class balance per group (production lot, month).
 
 Each is the whole-table computation of :mod:`wideprep.operators.profile` with
-one grouping key added to the same long-form aggregate. The map side combines
-partially, so a lot holding a third of all rows adds at most
-``columns x partitions`` rows to the shuffle, like any other lot; no group is
-ever gathered into one task.
+one grouping key added to the same aggregates. The map side combines partially,
+so a lot holding a third of all rows adds at most one row per task and set of
+columns to the shuffle, like any other lot; no group is ever gathered into one
+task.
 """
 
 from __future__ import annotations
