@@ -75,6 +75,12 @@ def test_relevance_equals_numpy(table, made_up):
         assert found[name].relevance == pytest.approx(between / (x**2).sum(), abs=1e-9)
 
 
+def test_relevance_aggregates_cells_before_columns_become_rows(table):
+    plan = moments.feature_relevance(table, "y", NAMES)._jdf.queryExecution().sparkPlan().toString()
+    assert 0 <= plan.find("Generate inline") < plan.rfind("HashAggregate")
+    assert "posexplode" not in plan
+
+
 def test_tables_without_rows(table):
     assert {(r.pair_rows, r.correlation) for r in moments.feature_correlations(table.limit(0), NAMES).collect()} <= {(0, None)}
     assert {(r.used_rows, r.relevance) for r in moments.feature_relevance(table.limit(0), "y", NAMES).collect()} == {(0, None)}

@@ -25,21 +25,15 @@ BLOCK = 512
 _SUMS = ("pair_rows", "x", "y", "xx", "yy", "xy")
 
 
-def _known(info: P.ColumnInfo):
-    """The cell as a double; null for NaN."""
-    value = cells.as_double(col(info.name), info.data_type)
-    return F.when(~F.isnan(value), value)
-
-
 def centers(df: DataFrame, columns: Sequence[str]) -> list[tuple[float, float]]:
     """Mean and span of each column without nulls and NaN: no value is further than a span
     from the mean. Columns without a range have 0 and 1."""
     infos = P.column_infos(df, columns)
-    found = LF.long_form(df, [_known(i) for i in infos], value_name="v").groupBy("pos")
-    rows = {r.pos: r for r in found.agg(F.avg("v").alias("mean"), F.min("v").alias("low"), F.max("v").alias("high")).collect()}
+    values = [cells.known_number(i.name, i.data_type) for i in infos]
+    rows = {r.pos: r for r in LF.column_totals(df, values, {"mean": "avg({0})", "low": "min({0})", "high": "max({0})"}).collect()}
     out = []
     for i in range(len(infos)):
-        mean, low, high = (None,) * 3 if i not in rows else (rows[i].mean, rows[i].low, rows[i].high)
+        mean, low, high = rows[i].mean, rows[i].low, rows[i].high
         span = max(high - mean, mean - low) if mean is not None else 0.0
         out.append((mean, span) if 0.0 < span < float("inf") else (0.0, 1.0))
     return out
@@ -128,16 +122,13 @@ def feature_relevance(df: DataFrame, label: str, columns: Sequence[str]) -> Data
     """
     infos = P.column_infos(df, columns)
     around = centers(df, columns)
-    values = [F.struct(_known(i).alias("v"), ((_known(i) - mean) / span).alias("z")) for i, (mean, span) in zip(infos, around, strict=True)]
     labelled = df.where(col(label).isNotNull())
-    used = LF.long_form(labelled, values, keys=[col(label).alias("class")]).where("cell.v is not null")
-    classes = used.groupBy("pos", "class").agg(
-        F.count("*").alias("n"),
-        F.sum("cell.z").alias("total"),
-        F.sum(F.col("cell.z") * F.col("cell.z")).alias("squares"),
-        F.min("cell.v").alias("low"),
-        F.max("cell.v").alias("high"),
-    )
+    values = []
+    for info, (mean, span) in zip(infos, around, strict=True):
+        v = cells.known_number(info.name, info.data_type)
+        values.append(f"named_struct('v', {v}, 'z', ({v} - {mean!r}D) / {span!r}D)")
+    totals = {"n": "count({0}.v)", "total": "sum({0}.z)", "squares": "sum({0}.z * {0}.z)", "low": "min({0}.v)", "high": "max({0}.v)"}
+    classes = LF.column_totals(labelled, values, totals, [col(label).alias("class")]).where("n > 0")
     n, total = F.sum("n"), F.sum("total")
     found = classes.groupBy("pos").agg(
         n.alias("used_rows"),
