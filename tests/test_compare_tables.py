@@ -32,6 +32,17 @@ def test_distances_are_close_to_exact_ones(spark):
         assert found[names[i]].distance == pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=0.002)
 
 
+def test_distances_never_turn_cells_into_rows(spark, monkeypatch):
+    def refused(*args, **kwargs):
+        raise AssertionError("one row per cell")
+
+    monkeypatch.setattr(drift.LF, "long_form", refused)
+    table = spark.createDataFrame([(i / 7, i % 3 == 0, None) for i in range(90)], "`a.b` double, c boolean, d int")
+    found = drift.distribution_drift(table, table.where("`a.b` < 6"), table.columns).collect()
+    assert [(r.column_name, r.train_rows, r.scored_rows) for r in found] == [("a.b", 90, 42), ("c", 90, 42), ("d", 0, 0)]
+    assert found[0].distance == pytest.approx(1 - 42 / 90, abs=0.002) and found[2].distance is None
+
+
 def test_equal_columns_are_found_once_and_near_ones_are_not(spark):
     big = 2**53
     rows = [(i, float(i), i % 2, i % 2 == 1, big + i % 2, float(big), None if i == 7 else i, math.nan if i == 7 else float(i), 0.5, i) for i in range(50)]

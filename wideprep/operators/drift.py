@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wideprep.functions import cells
@@ -93,30 +94,36 @@ QUANTILES = 1000
 QUANTILE_ACCURACY = 2000
 
 
-def _quantiles(df: DataFrame, columns: Sequence[str], names: tuple[str, str]) -> DataFrame:
-    """``(pos, <rows>, <quantiles>)``: used values of each column, and values that cut them
-    into equal parts, from mergeable sketches of bounded size."""
-    grid = F.array(*[F.lit((i + 0.5) / QUANTILES) for i in range(QUANTILES)])
-    found = _values_long_form(df, columns).where("v is not null").groupBy("pos")
-    return found.agg(F.count("v").alias(names[0]), F.percentile_approx("v", grid, QUANTILE_ACCURACY).alias(names[1]))
+def _quantiles(df: DataFrame, columns: Sequence[str]) -> list[tuple[int, list[float] | None]]:
+    """For each column the number of its used values, and values that cut them into equal
+    parts, from mergeable sketches of bounded size."""
+    values = [cells.known_number(i.name, i.data_type) for i in P.column_infos(df, columns)]
+    grid = F.lit((np.arange(QUANTILES) + 0.5) / QUANTILES)
+    found = []
+    # A few columns at a time: Spark writes out the whole grid for each column of a plan.
+    for start in range(0, len(values), LF.TOGETHER):
+        some = values[start : start + LF.TOGETHER]
+        part = df.select(*[F.expr(f"{v} AS v{i}") for i, v in enumerate(some)])
+        counts = [F.expr(f"count({v}) AS n_{v}") for v in part.columns]
+        quantiles = [F.percentile_approx(v, grid, QUANTILE_ACCURACY).alias(f"q_{v}") for v in part.columns]
+        row = part.agg(*counts, *quantiles).first()
+        found += zip(row[: len(some)], row[len(some) :], strict=True)
+    return found
 
 
 def distribution_drift(train: DataFrame, score: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, train_rows, scored_rows, distance)``: how many values of each column
     are neither null nor NaN in either table, and the Kolmogorov-Smirnov distance of the two
     distributions, within 0.002. It is null if a table has no such value.
+
+    A thousand quantiles of each column come to the driver.
     """
-    one, two = _quantiles(train, columns, ("train_rows", "old")), _quantiles(score, columns, ("scored_rows", "new"))
-    names = train.sparkSession.createDataFrame(list(enumerate(columns)), "pos int, column_name string")
-    both = names.join(one, "pos", "left").join(two, "pos", "left")
-    # Each quantile raises its table's share of values by one part; the distance is the
-    # largest gap between both shares after all steps at a value.
-    steps = F.concat(
-        F.transform("old", lambda x: F.struct(x.alias("x"), F.lit(1).alias("step"))),
-        F.transform("new", lambda x: F.struct(x.alias("x"), F.lit(-1).alias("step"))),
-    )
-    gaps = both.select("pos", F.explode(steps).alias("at")).groupBy("pos", "at.x").agg(F.sum("at.step").alias("step"))
-    gap = F.abs(F.sum("step").over(Window.partitionBy("pos").orderBy("x")))
-    distance = gaps.withColumn("gap", gap).groupBy("pos").agg((F.max("gap") / QUANTILES).alias("distance"))
-    rows = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("train_rows", "scored_rows")]
-    return both.join(distance, "pos", "left").select("column_name", *rows, "distance")
+    found = []
+    for name, (old_rows, old), (new_rows, new) in zip(columns, _quantiles(train, columns), _quantiles(score, columns), strict=True):
+        distance = None
+        if old_rows and new_rows:
+            points = np.concatenate((old, new))
+            shares = [np.searchsorted(np.sort(x), points, side="right") / QUANTILES for x in (old, new)]
+            distance = float(np.abs(shares[0] - shares[1]).max())
+        found.append((name, old_rows, new_rows, distance))
+    return train.sparkSession.createDataFrame(found, "column_name string, train_rows long, scored_rows long, distance double")
