@@ -6,6 +6,7 @@ import math
 import random
 from itertools import combinations
 
+from wideprep.plans import dependencies
 from wideprep.plans.dependencies import column_dependencies
 
 
@@ -42,3 +43,20 @@ def test_dependencies_equal_trying_all_sets(spark):
 def test_tables_without_rows_are_constant(spark):
     found = column_dependencies(spark.createDataFrame([], "a int, b string"), ["a", "b"]).collect()
     assert [tuple(r) for r in found] == [("", "a"), ("", "b")]
+
+
+def test_few_groups_rule_out_most_before_all_rows_are_grouped(spark, monkeypatch):
+    """``key`` determines ``name`` alone: ``near`` differs within one key in twenty."""
+    asked_of_all, determined = [], dependencies._determined
+
+    def seen(table, asked, one_in=1):
+        if one_in == 1:
+            asked_of_all.extend((sorted(s), i) for s, others in asked.items() for i in others)
+        return determined(table, asked, one_in)
+
+    monkeypatch.setattr(dependencies, "_determined", seen)
+    rows = [(i // 2, f"n{i // 2 % 50}", i // 2 + i % 2 * (i // 2 % 20 == 0) * 10**6) for i in range(8000)]
+    table = spark.createDataFrame(rows, "key long, name string, near long")
+    found = {tuple(r) for r in column_dependencies(table, table.columns).collect()}
+    assert ("key", "name") in found and ("key", "near") not in found
+    assert ([0], 1) in asked_of_all and ([0], 2) not in asked_of_all

@@ -2,8 +2,9 @@
 
 First come constant columns, then what single columns determine, then pairs. A set of
 columns that determines another has as many distinct rows with it as without. Estimates of
-both numbers, from bounded sketches of all sets in one pass, rule out most cases; an exact
-grouping decides the rest. Sets that hold a smaller answer are never looked at.
+both numbers, from bounded sketches of all sets in one pass, rule out most cases. An exact
+grouping of a few groups, taken whole, finds most contradictions among the rest; one of
+all groups decides what is left. Sets that hold a smaller answer are never looked at.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from wideprep.plans.workspace import stored
 ERROR, SLACK = 0.01, 1.1
 #: Sets that are checked exactly at a time.
 TOGETHER = 12
+#: One in so many groups is looked at first: a contradiction there is final.
+FIRST = 32
 
 
 def _code(df: DataFrame, name: str) -> Column:
@@ -44,13 +47,17 @@ def _estimates(coded: DataFrame, sets: Iterable[frozenset[int]]) -> dict[frozens
     return {sets[r.pos]: r.n for r in found.collect()}
 
 
-def _determined(table: DataFrame, asked: dict[frozenset[int], list[int]]) -> set[tuple[frozenset[int], int]]:
-    """Of the columns asked about, those that a set determines, by grouping all rows."""
+def _determined(table: DataFrame, asked: dict[frozenset[int], list[int]], one_in: int = 1) -> set[tuple[frozenset[int], int]]:
+    """Of the columns asked about, those that a set determines in one of ``one_in`` groups,
+    all rows of which are compared; in every group by default."""
 
     def check(number: int, by: frozenset[int], others: Sequence[int]) -> DataFrame:
-        groups = table.groupBy(*[F.col(f"v{i}") for i in sorted(by)])
+        rows = table
+        if one_in > 1:
+            rows = table.where(F.pmod(F.xxhash64(*[F.col(f"c{i}") for i in sorted(by)]), F.lit(one_in)) == 0)
+        groups = rows.groupBy(*[F.col(f"v{i}") for i in sorted(by)])
         one = groups.agg(*[(F.min(f"c{i}") == F.max(f"c{i}")).alias(f"c{i}") for i in others])
-        kept = [F.when(F.bool_and(f"c{i}"), F.lit(i)) for i in others]
+        kept = [F.when(F.coalesce(F.bool_and(f"c{i}"), F.lit(True)), F.lit(i)) for i in others]
         return one.agg(F.array_compact(F.array(*kept)).alias("held")).select(F.lit(number).alias("number"), "held")
 
     found, sets = set(), list(asked)
@@ -83,6 +90,9 @@ def column_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         asked = {s: [i for i in varying if i not in s and not answered(s, i)] for s in sets}
         rows = _estimates(table, [*sets, *(s | {i} for s in sets for i in asked[s])])
         asked = {s: [i for i in others if rows[s | {i}] <= SLACK * rows[s] + 1] for s, others in asked.items()}
+        asked = {s: others for s, others in asked.items() if others}
+        likely = _determined(table, asked, FIRST)
+        asked = {s: [i for i in others if (s, i) in likely] for s, others in asked.items()}
         found |= _determined(table, {s: others for s, others in asked.items() if others})
     named = [("+".join(columns[k] for k in sorted(by)), columns[i]) for by, i in sorted(found, key=lambda x: (sorted(x[0]), x[1]))]
     return df.sparkSession.createDataFrame(named, "determinant string, column_name string")
