@@ -77,3 +77,22 @@ def test_running_profile_keeps_no_copy_of_a_micro_batch(spark, scratch):
     I.profile_batch_handler(df.schema, tables, "y")(df, 0)
     assert not kept
     assert canon(spark.read.parquet(tables.profile).collect()) == canon(P.column_profile(df).collect())
+
+
+def test_running_profile_reads_the_columns_of_a_micro_batch_once(spark):
+    from decimal import Decimal
+
+    nan = math.nan
+    rows = [
+        (1, nan, Decimal("1.50"), " 0.0", True, [1], 0),
+        (None, -0.0, Decimal("-0.25"), "", False, None, 1),
+        (2**60 + 1, 2.5, None, "\u00e9", None, [], None),
+    ]
+    schema = "k long, `v.x` double, d decimal(9,2), s string, b boolean, a array<int>, y int"
+    df = spark.createDataFrame(rows, schema).selectExpr(
+        "*", "timestamp_micros(k) AS t", "date'2024-02-29' AS day", "CAST(NULL AS string) AS none"
+    )
+    cols, _ = I._batch_partials(df, "y")
+    assert cols._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    expected = P.column_partials(df).join(P.text_extremes(df), "pos", "left")
+    assert canon(I._merge_cols(cols).collect()) == canon(expected.select(cols.columns).collect())

@@ -1,8 +1,8 @@
 """Running profiles, summaries and class sizes over a stream of rows.
 
 Column statistics are monoids: counts add, extremes take min and max. Each
-micro-batch is reduced with the batch code to per-column partials (one row
-per column, plus the row-level entry and one row per label), merged with the
+micro-batch is reduced in one pass to per-column partials (one row per
+column, plus the row-level entry) and one row per label, merged with the
 state of the previous micro-batch, and written as the state of this one under
 ``<state>/batch=<id>``. A replayed micro-batch (after a crash or restart) has
 the same id and the same rows, so it rewrites the same state: every row is
@@ -27,11 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wideprep.operators import profile as P
 
-_COL_STATE = (
-    "pos int, rows bigint, null_count bigint, zero_count bigint, min_num double, max_num double, "
-    "min_lng bigint, max_lng bigint, min_str string, max_str string"
-)
-
 
 @dataclass
 class ProfileTables:
@@ -60,15 +55,7 @@ class ProfileTables:
 
 
 def _batch_partials(batch: DataFrame, label: str | None) -> tuple[DataFrame, DataFrame]:
-    cols = P.column_partials(batch)
-    extremes = P.text_extremes(batch)
-    if extremes is not None:
-        cols = cols.join(F.broadcast(extremes), "pos", "left")
-    else:
-        cols = cols.withColumn("min_str", F.lit(None).cast("string")).withColumn(
-            "max_str", F.lit(None).cast("string")
-        )
-    cols = cols.select(*[F.col(c.split()[0]).cast(c.split()[1]) for c in _COL_STATE.split(", ")])
+    cols = P.partials_in_one_pass(batch)
     if label and label in batch.columns:
         classes = P.class_counts(batch, label)
     else:
