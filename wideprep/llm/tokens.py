@@ -26,6 +26,10 @@ OTHER_SPACE = re.compile(r"[\x00\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2
 # A Latin-1 word as running text has it, perhaps with marks behind.
 PLAIN = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
+# What keeps a text from being put in lower case and cut into words as a whole: letters
+# beyond Latin-1, and separators that only Python takes for white space.
+NOT_LATIN = re.compile(r"[^\x00-\x1b\x20-\xff]")
+
 # Longest piece kept: longer ones hardly repeat and would fill memory.
 LONGEST_KEPT = 64
 #: Pieces that a worker keeps, at about 200 bytes each.
@@ -65,6 +69,7 @@ class PieceIds(dict):
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.lower = self.tokenizer.normalizer is not None
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.limit = limit
         self.letters = _byte_letters()
 
@@ -96,7 +101,13 @@ class PieceIds(dict):
         return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
 
     def text_ids(self, text: str) -> bytes:
-        """Ids of a whole text."""
+        """Ids of a whole text. Where case and white space don't count, words are looked up
+        without them, so that fewer different ones need encoding."""
+        if self.lower and not NOT_LATIN.search(text):
+            lowered = text.lower()
+            # Special tokens count only as they are written.
+            if not any(token in lowered for token in self.special):
+                return b"".join(map(self.__getitem__, lowered.split()))
         return b"".join(map(self.__getitem__, pieces(text)))
 
 
