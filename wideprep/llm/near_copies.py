@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from wideprep.llm.graph import components
 from wideprep.llm.linking import mixed, own_parts, several_classes
 from wideprep.llm.mixing import scrambled
-from wideprep.llm.positions import numbered, stored
+from wideprep.llm.positions import stored
 from wideprep.llm.texts import content_key
+from wideprep.plans.workspace import bucketed
 
 WINDOW = 5
 SIMILARITY = 0.8
@@ -209,17 +210,22 @@ def last_places(rows: DataFrame, sizes: DataFrame) -> DataFrame:
     """``(place, node, label)``: where texts meet all those of other classes that they share a
     group with, from rows ``(node, sketch, label, n)`` of groups with several classes.
 
-    A place is a pair of blocks. Texts of one class share blocks, and two blocks of the
-    same class don't meet.
+    A place is a pair of blocks. The home of a text is its class, or its largest group if it
+    is in no class yet. All texts at home in a group meet there, whatever other groups they
+    share; only blocks of different homes are looked up group by group.
     """
     nodes = rows.groupBy("node", "label").agg(F.max(F.struct("n", "sketch"))["sketch"].alias("group"))
     classes = nodes.groupBy("label").agg((F.count("*") > 1).alias("linked"))
-    homes = nodes.join(classes, "label").select("node", F.when(F.col("linked"), F.xxhash64("label")).otherwise(F.col("group")).alias("home"))
-    rows = rows.join(dealt(homes.join(sizes, "node")).select("node", "block"), "node")
-    met = rows.groupBy("sketch", F.col("block").alias("other")).agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    rows = rows.join(met, "sketch").where("low != label or high != label")
+    homes = nodes.join(classes, "label").withColumn("home", F.when(F.col("linked"), F.xxhash64("label")).otherwise(F.col("group")))
+    homes = stored(dealt(homes.select("node", "label", "linked", "home").join(sizes, "node")))
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    inside = homes.where("not linked").withColumn("part", parts).select("node", "label", "block", block("home", F.col("part")).alias("other"))
+
+    rows = rows.select("node", "sketch").join(homes.select("node", "label", "home", "block"), "node")
+    met = rows.select("sketch", F.col("home").alias("_home"), F.col("block").alias("other")).distinct()
+    across = rows.join(met, "sketch").where("home != _home").select("node", "label", "block", "other")
     place = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-    return rows.select(place.alias("place"), "node", "label").distinct()
+    return inside.union(across).select(place.alias("place"), "node", "label").distinct()
 
 
 class ComparedTexts:
@@ -282,8 +288,15 @@ class ComparedTexts:
                 yield self.nodes[i], self.nodes[j]
 
 
-def alike(places: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Links ``(a, b)`` that connect all alike texts of different labels within each place."""
+def with_texts(rows: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Adds ``text`` to rows with a ``node``. ``nodes`` has the address of each text and
+    ``texts`` lies dealt by it, so only ``rows`` are moved."""
+    return rows.join(nodes.select("node", "content"), "node").join(texts.select("content", "text"), "content").drop("content")
+
+
+def alike(rows: DataFrame, least: float) -> DataFrame:
+    """Links ``(a, b)`` that connect all alike texts of different labels within each place,
+    from rows ``(place, node, label, text)``."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place, held = None, ComparedTexts(least)
@@ -297,7 +310,7 @@ def alike(places: DataFrame, texts: DataFrame, least: float) -> DataFrame:
             yield pd.DataFrame(found, columns=["a", "b"], dtype="i8")
         yield pd.DataFrame(list(held.links()), columns=["a", "b"], dtype="i8")
 
-    rows = places.join(texts.select("node", "text"), "node").select("place", "node", "label", "text")
+    rows = rows.select("place", "node", "label", "text")
     return rows.repartition("place").sortWithinPartitions("place").mapInPandas(compare, "a long, b long")
 
 
@@ -307,25 +320,32 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     near copies with another text that this text was found linked with."""
     keyed = docs.select("doc_id", "text", content_key(F.col("text")).alias("content"))
     once = keyed.groupBy("content").agg(F.coalesce(F.first("text"), F.lit("")).alias("text"))
-    texts = numbered(sketched(once).withColumn("size", n_windows(F.col("text"))), "node")
-    sizes = texts.select("node", "size")
+    once = sketched(once).withColumn("size", n_windows(F.col("text"))).withColumn("node", F.monotonically_increasing_id())
+    with bucketed(once, "content") as texts:
+        nodes = stored(texts.select("content", "node", "size"))
+        links = all_links(texts, nodes, least)
+
+    ends = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n_links"))
+    nodes = nodes.select("content", "node").join(components(links), "node", "left").join(ends, "node", "left")
+    nodes = nodes.select("content", F.coalesce("label", "node").alias("label"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    found = stored(keyed.select("doc_id", "content").join(nodes, "content"))
+    classes = found.groupBy("label").agg(F.min("doc_id").alias("class_id"))
+    return found.join(classes, "label").select("doc_id", "class_id", "n_links")
 
+
+def all_links(texts: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    """Links ``(a, b)``, stored, that connect all alike texts ``(content, text, node, sketches)``;
+    ``nodes`` has their ``(content, node, size)``."""
+    sizes = nodes.select("node", "size")
     groups = texts.select("node", F.explode("sketches").alias("sketch"))
     shared = groups.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
     rows = stored(groups.join(shared, "sketch"))
-    links = stored(alike(stored(first_places(rows, sizes)), texts, least))
+    links = stored(alike(with_texts(stored(first_places(rows, sizes)), nodes, texts), least))
 
     # A text needs no more comparisons if too much of it is in no other text that is left.
     rest = mixed(rows.withColumn("label", F.col("node")), links)
-    left = texts.join(rest.select("node").distinct(), "node", "left_semi")
+    left = with_texts(rest.select("node").distinct(), nodes, texts)
     own = own_parts(left.select("node", F.explode_outer(word_windows(F.col("text"))).alias("part")))
     own = own.join(sizes, "node").where(F.col("size") - F.col("own") + 2 < least * (F.col("size") - 2))
     rest = stored(several_classes(rest.join(own, "node", "left_anti")))
-    links = stored(links.union(alike(stored(last_places(rest, sizes)), texts, least)).distinct())
-
-    ends = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n_links"))
-    nodes = texts.select("content", "node").join(components(links), "node", "left").join(ends, "node", "left")
-    nodes = nodes.select("content", F.coalesce("label", "node").alias("label"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    found = stored(keyed.select("doc_id", "content").join(nodes, "content"))
-    classes = found.groupBy("label").agg(F.min("doc_id").alias("class_id"))
-    return found.join(classes, "label").select("doc_id", "class_id", "n_links")
+    return stored(links.union(alike(with_texts(stored(last_places(rest, sizes)), nodes, texts), least)).distinct())
