@@ -94,14 +94,16 @@ def fit(docs: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
 
 
 def predicted(docs: DataFrame, model: Model, text: str = "text") -> Column:
-    """A struct ``(lang_pred, score)`` for each whole text."""
+    """A struct ``(lang_pred, score)`` for each whole text, worked out once even if rows are
+    then filtered by it."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    return predict(text)
+    # Spark repeats deterministic functions where their result is used more than once.
+    return predict.asNondeterministic()(text)
 
 
 def held_out(key: Column, parts: int = 4, part: int = 2) -> Column:
