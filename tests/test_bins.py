@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+from wideprep.plans import bins
 from wideprep.plans.bins import feature_bins
 
 
@@ -50,3 +51,29 @@ def test_cuts_equal_an_exhaustive_search(spark):
 
 def test_table_without_labels_has_no_bins(spark):
     assert feature_bins(spark.createDataFrame([(1.0, None)], "a double, y int"), "y", ["a"]).collect() == []
+
+
+def test_columns_without_further_cuts_are_not_read_again(spark, monkeypatch):
+    """``steps`` has four levels of cuts at most, ``noise`` and ``flat`` have none."""
+    read, cuts = [], bins._cuts
+
+    def seen(rows, some):
+        found = cuts(rows, some)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(pos" in plan or "PartitionFilters: [pos" in plan
+        read.append({b.pos for b in some.values()})
+        return found
+
+    monkeypatch.setattr(bins, "_cuts", seen)
+    table = spark.createDataFrame([(i // 200 % 2, float(i // 100), i * 7919 % 1000 / 1.0, 1.0) for i in range(1000)], "y int, steps double, noise double, flat double")
+    found = sorted(tuple(r) for r in feature_bins(table, "y", ["steps", "noise", "flat"]).collect())
+    assert found == [("flat", 0, 1.0, 1.0, 1000), ("noise", 0, 0.0, 999.0, 1000), *(("steps", i, 2.0 * i, 2.0 * i + 1, 200) for i in range(5))]
+    assert read[0] == {0, 1, 2} and len(read) > 2 and all(some == {0} for some in read[1:])
+
+
+def test_odd_rows(spark):
+    """Null and NaN labels are nothing alike: rows without a label don't count, NaN is a class.
+    Repeated rows count each time; infinite values are values."""
+    rows = [(None, 5.0), (math.nan, -math.inf), (1.0, math.inf), (1.0, None), (1.0, math.nan)] * 20
+    found = feature_bins(spark.createDataFrame(rows, "y double, a double"), "y", ["a"]).collect()
+    assert sorted(tuple(r) for r in found) == [("a", 0, -math.inf, -math.inf, 20), ("a", 1, math.inf, math.inf, 20)]

Feature bins (feature_bins): read only the columns that are still being cut

Symptom: each level of cuts read the running counts of all columns twice, though most columns are never cut or only once.
Evidence: on 680,000 samples the query read 44.2 million rows, about 32 million of them in the levels of cuts, and took 1646 CPU seconds a GB.
Fix: the running counts are stored by column and a level reads only the columns with open bins. The second look, for the lowest of equally good cuts, is left out where no cut can be worth its description. Bounds and sizes of bins come from the levels instead of a last pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1558 -> 1417 s, shuffle 0.82 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 0.85 GB, longest task 46 -> 48 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 8215 -> 7316 s, shuffle 4.26 -> 3.54 GB, spill 0.46 -> 0.54 GB, read 21.86 -> 4.69 GB, longest task 76 -> 75 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1599 -> 1352 s, shuffle 0.82 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 0.85 GB, longest task 46 -> 45 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -3,25 +3,29 @@
 Every column is reduced to its distinct values with the rows of each class at it, and then to
 the rows of each class up to it. With these running counts any cut of any bin is judged on
 its own row: the counts left of it are the row's minus those before the bin. So each level of
-cuts is one grouping over all columns and bins, however many values a column has. Only the
+cuts is a grouping over all columns and bins, however many values a column has. Only the
 best cut of each bin comes back.
+
+The running counts are stored by column. Most features of a wide table are cut rarely or never,
+and a level reads only the columns that may still be cut.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wideprep.functions import cells
 from wideprep.functions import longform as LF
 from wideprep.functions.cells import col
 from wideprep.operators import profile as P
-from wideprep.plans.workspace import stored
+from wideprep.plans.workspace import stored, stored_by
 
 #: Cuts are equally good within this difference of entropy; the lowest one is taken.
 TIE = 1e-9
@@ -44,18 +48,27 @@ def entropy(counts: Sequence[int]) -> float:
     return -sum(n / total * math.log2(n / total) for n in counts if n)
 
 
+def _least_price(counts: Sequence[int]) -> float:
+    """Bits that any cut of such a bin has to save, whatever its parts are."""
+    classes = sum(n > 0 for n in counts)
+    return math.log2(sum(counts) - 1) + math.log2(3**classes - 2) - classes * entropy(counts)
+
+
 def worth_cutting(counts: Sequence[int], left: Sequence[int], right: Sequence[int]) -> bool:
     """Whether a cut tells more about the classes than it takes to describe it."""
-    total, whole = sum(counts), entropy(counts)
     parts = [(sum(p), sum(n > 0 for n in p), entropy(p)) for p in (left, right)]
-    gain = total * whole - sum(n * e for n, _, e in parts)
-    classes = sum(n > 0 for n in counts)
-    return gain > math.log2(total - 1) + math.log2(3**classes - 2) - classes * whole + sum(k * e for _, k, e in parts)
+    gain = sum(counts) * entropy(counts) - sum(n * e for n, _, e in parts)
+    return gain > _least_price(counts) + sum(k * e for _, k, e in parts)
+
 
+def may_be_worth_cutting(counts: Sequence[int], mean: float) -> bool:
+    """False if no cut whose parts have at least this mean entropy is worth it."""
+    return sum(counts) * (entropy(counts) - mean + TIE) > _least_price(counts)
 
-def running_counts(df: DataFrame, label: str, columns: Sequence[str]) -> tuple[DataFrame, int]:
-    """``(pos, v, n, upto)``: each column's distinct values with their number of rows, and
-    those of each class up to the value; and the number of classes.
+
+def running_counts(df: DataFrame, label: str, columns: Sequence[str]) -> tuple[DataFrame, list[Row]]:
+    """``(pos, v, upto)``: each column's distinct values with the rows of each class up to the
+    value; and ``(pos, last, counts)`` of each column: its largest value and its rows of each class.
 
     Values are dealt out in order, and each task adds up its own share from what all shares
     before it hold.
@@ -67,26 +80,18 @@ def running_counts(df: DataFrame, label: str, columns: Sequence[str]) -> tuple[D
     used = LF.long_form(labelled, values, keys=[col(label).alias("class")], value_name="v").where("v is not null")
     names = [f"n{k}" for k in range(len(classes))]
     held = [F.count_if(F.col("class") == F.lit(c)).alias(n) for c, n in zip(classes, names, strict=True)]
-    counts = used.groupBy("pos", "v").agg(F.count("*").alias("n"), *held)
+    counts = used.groupBy("pos", "v").agg(*held)
     counts = stored(counts.repartitionByRange("pos", "v").withColumn("share", F.spark_partition_id()))
     earlier = (Window.unboundedPreceding, -1)
-    shares = counts.groupBy("pos", "share").agg(*[F.sum(n).alias(n) for n in names])
+    shares = stored(counts.groupBy("pos", "share").agg(F.max("v").alias("last"), *[F.sum(n).alias(n) for n in names]))
+    ends = shares.groupBy("pos").agg(F.max("last").alias("last"), F.array(*[F.sum(n) for n in names]).alias("counts")).collect()
     before = Window.partitionBy("pos").orderBy("share").rowsBetween(*earlier)
     shares = shares.select("pos", "share", *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"before_{n}") for n in names])
     within = Window.partitionBy("pos", "share").orderBy("v")
     upto = [F.sum(n).over(within).alias(f"upto_{n}") for n in names]
-    found = counts.select("pos", "share", "v", "n", *upto).join(shares, ["pos", "share"])
+    found = counts.select("pos", "share", "v", *upto).join(shares, ["pos", "share"])
     total = F.array(*[F.col(f"upto_{n}") + F.col(f"before_{n}") for n in names])
-    return stored(found.select("pos", "v", "n", total.alias("upto"))), len(classes)
-
-
-def _in_bins(rows: DataFrame, bins: Sequence[Bin]) -> DataFrame:
-    """``rows`` with the number of their bin and its counts; others go."""
-    numbered = [(i, b.pos, b.after, b.upto, list(b.before), list(b.counts)) for i, b in enumerate(bins)]
-    schema = "bin int, _pos int, after double, last double, before array<long>, counts array<long>"
-    found = F.broadcast(rows.sparkSession.createDataFrame(numbered, schema))
-    inside = (F.col("after").isNull() | (F.col("v") > F.col("after"))) & (F.col("v") <= F.col("last"))
-    return rows.join(found, (F.col("pos") == F.col("_pos")) & inside)
+    return stored_by(found.select("pos", "v", total.alias("upto")), "pos"), ends
 
 
 def _spread(counts: Column, classes: int) -> Column:
@@ -95,15 +100,29 @@ def _spread(counts: Column, classes: int) -> Column:
     return -reduce(Column.__add__, [F.when(counts[k] > 0, counts[k] * F.log2(counts[k] / total)).otherwise(0.0) for k in range(classes)])
 
 
-def best_cuts(rows: DataFrame, bins: Sequence[Bin], classes: int) -> dict[int, tuple[float, tuple[int, ...]]]:
-    """For each bin with several values, the value that ends the lower part of its best cut,
-    and the rows of each class up to there."""
-    cut = _in_bins(rows, bins).where("v < last").withColumn("left", F.zip_with("upto", "before", lambda a, b: a - b))
+def _cuts(rows: DataFrame, bins: Mapping[int, Bin]) -> DataFrame:
+    """``(bin, v, upto, mean)``: each value that can end the lower part of a numbered bin, and
+    the mean entropy of both parts. Other columns than those of ``bins`` aren't read."""
+    numbered = [(i, b.pos, b.after, b.upto, list(b.before), list(b.counts)) for i, b in bins.items()]
+    schema = "bin int, _pos int, after double, last double, before array<long>, counts array<long>"
+    found = F.broadcast(rows.sparkSession.createDataFrame(numbered, schema))
+    inside = (F.col("after").isNull() | (F.col("v") > F.col("after"))) & (F.col("v") < F.col("last"))
+    rows = rows.where(F.col("pos").isin(sorted({b.pos for b in bins.values()})))
+    cut = rows.join(found, (F.col("pos") == F.col("_pos")) & inside)
+    cut = cut.withColumn("left", F.zip_with("upto", "before", lambda a, b: a - b))
     cut = cut.withColumn("right", F.zip_with("counts", "left", lambda a, b: a - b))
     size = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)
-    cut = cut.select("bin", "v", "upto", ((_spread(F.col("left"), classes) + _spread(F.col("right"), classes)) / size).alias("mean"))
-    least = cut.groupBy("bin").agg(F.min("mean").alias("least"))
-    good = cut.join(F.broadcast(least), "bin").where(F.col("mean") <= F.col("least") + TIE)
+    classes = len(numbered[0][-1])
+    return cut.select("bin", "v", "upto", ((_spread(F.col("left"), classes) + _spread(F.col("right"), classes)) / size).alias("mean"))
+
+
+def best_cuts(rows: DataFrame, bins: Mapping[int, Bin], least: Mapping[int, float]) -> dict[int, tuple[float, tuple[int, ...]]]:
+    """For each bin, the value that ends the lower part of its best cut, and the rows of each
+    class up to there. ``least`` has the mean entropy that its best cut leaves."""
+    if not bins:
+        return {}
+    known = F.broadcast(rows.sparkSession.createDataFrame([(i, least[i]) for i in bins], "bin int, least double"))
+    good = _cuts(rows, bins).join(known, "bin").where(F.col("mean") <= F.col("least") + TIE)
     return {r.bin: (r.cut.v, tuple(r.cut.upto)) for r in good.groupBy("bin").agg(F.min(F.struct("v", "upto")).alias("cut")).collect()}
 
 
@@ -114,25 +133,23 @@ def feature_bins(df: DataFrame, label: str, columns: Sequence[str]) -> DataFrame
     columns without such rows have no bin. The label's classes, few as they are, and the bins
     come to the driver.
     """
-    rows, classes = running_counts(df, label, columns)
-    ends = rows.groupBy("pos").agg(F.max(F.struct("v", "upto")).alias("end")).collect()
-    open_ = [Bin(r.pos, None, r.end.v, (0,) * classes, tuple(r.end.upto)) for r in ends]
-    done: list[Bin] = []
+    rows, ends = running_counts(df, label, columns)
+    open_ = [Bin(r.pos, None, r.last, (0,) * len(r.counts), tuple(r.counts)) for r in ends]
+    done: list[tuple[int, float, float, int]] = []
     while open_:
-        cuts, parts = best_cuts(rows, open_, classes), []
-        for i, b in enumerate(open_):
+        bins, parts = dict(enumerate(open_)), []
+        seen = _cuts(rows, bins).groupBy("bin").agg(F.min("v").alias("first"), F.min("mean").alias("least"))
+        seen = {r.bin: r for r in seen.collect()}
+        least = {i: r.least for i, r in seen.items() if may_be_worth_cutting(bins[i].counts, r.least)}
+        cuts = best_cuts(rows, {i: bins[i] for i in least}, least)
+        for i, b in bins.items():
             value, upto = cuts.get(i, (None, ()))
             left = tuple(x - y for x, y in zip(upto, b.before, strict=False))
             right = tuple(x - y for x, y in zip(b.counts, left, strict=False))
             if value is not None and worth_cutting(b.counts, left, right):
                 parts += [Bin(b.pos, b.after, value, b.before, left), Bin(b.pos, value, b.upto, upto, right)]
             else:
-                done.append(b)
+                done.append((b.pos, seen[i].first if i in seen else b.upto, b.upto, sum(b.counts)))
         open_ = parts
-    done.sort(key=lambda b: (b.pos, b.upto))
-    firsts = {b.pos: i for i, b in reversed(list(enumerate(done)))}
-    names = [(i, columns[b.pos], i - firsts[b.pos]) for i, b in enumerate(done)]
-    named = df.sparkSession.createDataFrame(names, "number int, column_name string, bin int")
-    found = _in_bins(rows, done).groupBy(F.col("bin").alias("number"))
-    found = found.agg(F.min("v").alias("min_value"), F.max("v").alias("max_value"), F.sum("n").alias("row_count"))
-    return found.join(F.broadcast(named), "number").select("column_name", "bin", "min_value", "max_value", "row_count")
+    found = [(columns[pos], number, *rest) for _, some in groupby(sorted(done), lambda b: b[0]) for number, (pos, *rest) in enumerate(some)]
+    return df.sparkSession.createDataFrame(found, "column_name string, bin int, min_value double, max_value double, row_count long")

@@ -58,6 +58,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, key: str) -> DataFrame:
+    """``df`` stored like :func:`stored`, with files of their own for each value of ``key``:
+    later steps that ask for some of its values read no others."""
+    path = run_path(df.sparkSession, "table")
+    df.write.partitionBy(key).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def bucketed(df: DataFrame, key: str) -> Iterator[DataFrame]:
     """``df`` as a table in the warehouse with its rows dealt by ``key``, so that joins on
