@@ -60,3 +60,33 @@ def test_few_groups_rule_out_most_before_all_rows_are_grouped(spark, monkeypatch
     found = {tuple(r) for r in column_dependencies(table, table.columns).collect()}
     assert ("key", "name") in found and ("key", "near") not in found
     assert ([0], 1) in asked_of_all and ([0], 2) not in asked_of_all
+
+
+def test_columns_that_determine_each_other_are_paired_once(spark, monkeypatch):
+    """``number`` and ``name`` say the same; each of them determines ``both`` with ``other``."""
+    paired, determined = set(), dependencies._determined
+
+    def seen(table, asked, one_in=1):
+        paired.update(s for s in asked if len(s) == 2)
+        return determined(table, asked, one_in)
+
+    monkeypatch.setattr(dependencies, "_determined", seen)
+    rows = [(i % 7, f"n{i % 7}", i // 7 % 5, i % 7 * 10 + i // 7 % 5, i * 7919 % 11) for i in range(3000)]
+    table = spark.createDataFrame(rows, "number long, name string, other long, both long, free long")
+    found = {tuple(r) for r in column_dependencies(table, table.columns).collect()}
+    singles = {("number", "name"), ("name", "number"), ("both", "number"), ("both", "name"), ("both", "other")}
+    assert found == singles | {("number+other", "both"), ("name+other", "both")}
+    assert frozenset({0, 2}) in paired and frozenset({1, 2}) not in paired
+
+
+def test_first_look_at_several_sets_reads_the_table_once(spark, scratch):
+    """Null keys form a group like others; a set without a group that is looked at isn't denied."""
+    columns = [f"{kind}{i}" for i in range(4) for kind in "vc"]
+    rows = [tuple(x for i in range(4) for x in ((None, 0) if k % (i + 5) == 0 else (k % (i + 5), k % (i + 5)))) for k in range(2000)]
+    spark.createDataFrame(rows, ", ".join(f"{c} long" for c in columns)).write.parquet(f"{scratch}/t")
+    table = spark.read.parquet(f"{scratch}/t")
+    asked = {frozenset({i, k}): [j for j in range(4) if j not in (i, k)] for i in range(4) for k in range(i)}
+    found = dependencies._contradicted(table, asked, range(len(asked)), 2)
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert {r.number: sorted(r.denied) for r in found.collect()} == {k: others for k, others in enumerate(asked.values())}
+    assert dependencies._determined(table, {frozenset({0}): [1]}, 10**9) == {(frozenset({0}), 1)}

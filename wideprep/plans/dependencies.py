@@ -4,14 +4,15 @@ First come constant columns, then what single columns determine, then pairs. A s
 columns that determines another has as many distinct rows with it as without. Estimates of
 both numbers, from bounded sketches of all sets in one pass, rule out most cases. An exact
 grouping of a few groups, taken whole, finds most contradictions among the rest; one of
-all groups decides what is left. Sets that hold a smaller answer are never looked at.
+all groups decides what is left. Sets that hold a smaller answer are never looked at, and of
+columns that determine each other, as a number and its name do, only the first is paired.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from wideprep.plans.workspace import stored
 #: Relative error of an estimate. Two estimates of one number lie within ``SLACK`` of each
 #: other, at seven times their common error.
 ERROR, SLACK = 0.01, 1.1
-#: Sets that are checked exactly at a time.
+#: Groupings that are checked exactly at a time.
 TOGETHER = 12
 #: One in so many groups is looked at first: a contradiction there is final.
 FIRST = 32
@@ -47,23 +48,35 @@ def _estimates(coded: DataFrame, sets: Iterable[frozenset[int]]) -> dict[frozens
     return {sets[r.pos]: r.n for r in found.collect()}
 
 
+def _contradicted(table: DataFrame, asked: dict[frozenset[int], list[int]], numbers: Sequence[int], one_in: int) -> DataFrame:
+    """``(number, denied)``: for the sets of ``asked`` with these numbers, the columns asked
+    about that differ within one of the set's groups. One in ``one_in`` groups is compared."""
+    sets, rows, number, shared = list(asked), table, F.lit(numbers[0]), []
+    if one_in > 1:
+        hashes = [F.xxhash64(*[F.col(f"c{i}") for i in sorted(sets[k])]) for k in numbers]
+        looked_at = [F.when(F.pmod(h, F.lit(one_in)) == 0, F.lit(k)) for k, h in zip(numbers, hashes, strict=True)]
+        rows = table.withColumn("number", F.explode(F.array_compact(F.array(*looked_at))))
+        number, shared = F.col("number"), ["number"]
+    by = {i: [k for k in numbers if i in sets[k]] for i in sorted({i for k in numbers for i in sets[k]})}
+    others = {i: [k for k in numbers if i in asked[sets[k]]] for i in sorted({i for k in numbers for i in asked[sets[k]]})}
+    keys = [F.when(number.isin(ks), F.col(f"v{i}")).alias(f"k{i}") for i, ks in by.items()]
+    codes = [F.when(number.isin(ks), F.col(f"c{i}")).alias(f"c{i}") for i, ks in others.items()]
+    groups = rows.select(*shared, *keys, *codes).groupBy(*shared, *[f"k{i}" for i in by])
+    agree = groups.agg(*[(F.min(f"c{i}") == F.max(f"c{i}")).alias(f"c{i}") for i in others])
+    denied = F.array(*[F.when(~F.bool_and(f"c{i}"), F.lit(i)) for i in others])
+    return agree.groupBy(number.alias("number")).agg(F.array_compact(denied).alias("denied"))
+
+
 def _determined(table: DataFrame, asked: dict[frozenset[int], list[int]], one_in: int = 1) -> set[tuple[frozenset[int], int]]:
     """Of the columns asked about, those that a set determines in one of ``one_in`` groups,
-    all rows of which are compared; in every group by default."""
-
-    def check(number: int, by: frozenset[int], others: Sequence[int]) -> DataFrame:
-        rows = table
-        if one_in > 1:
-            rows = table.where(F.pmod(F.xxhash64(*[F.col(f"c{i}") for i in sorted(by)]), F.lit(one_in)) == 0)
-        groups = rows.groupBy(*[F.col(f"v{i}") for i in sorted(by)])
-        one = groups.agg(*[(F.min(f"c{i}") == F.max(f"c{i}")).alias(f"c{i}") for i in others])
-        kept = [F.when(F.coalesce(F.bool_and(f"c{i}"), F.lit(True)), F.lit(i)) for i in others]
-        return one.agg(F.array_compact(F.array(*kept)).alias("held")).select(F.lit(number).alias("number"), "held")
-
-    found, sets = set(), list(asked)
-    for start in range(0, len(sets), TOGETHER):
-        parts = [check(k, sets[k], asked[sets[k]]) for k in range(start, min(start + TOGETHER, len(sets)))]
-        found |= {(sets[r.number], i) for r in reduce(DataFrame.union, parts).collect() for i in r.held}
+    all rows of which are compared; in every group by default. Half as many sets share a scan:
+    their rows have room for the keys of all, and still take less than the whole table's."""
+    sets, together = list(asked), max(1, one_in // 2)
+    found = {(s, i) for s, others in asked.items() for i in others}
+    shared = [range(len(sets))[k : k + together] for k in range(0, len(sets), together)]
+    for start in range(0, len(shared), TOGETHER):
+        parts = [_contradicted(table, asked, numbers, one_in) for numbers in shared[start : start + TOGETHER]]
+        found -= {(sets[r.number], i) for r in reduce(DataFrame.union, parts).collect() for i in r.denied}
     return found
 
 
@@ -83,16 +96,24 @@ def column_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     def answered(by: frozenset[int], i: int) -> bool:
         return any((frozenset(part), i) in found for part in combinations(by, len(by) - 1))
 
+    def bare(by: frozenset[int]) -> frozenset[int]:
+        """Without the columns that another one determines: as many distinct rows as ``by``."""
+        return frozenset(i for i in by if not any((frozenset({k}), i) in found for k in by - {i}))
+
     for size in (1, 2):
-        sets = [frozenset(s) for s in combinations(varying, size)]
+        # Of columns that determine each other the first speaks for all.
+        alike = {i: [k for k in varying if k == i or {(frozenset({i}), k), (frozenset({k}), i)} <= found] for i in varying}
+        firsts = [i for i in varying if alike[i][0] == i]
+        sets = [frozenset(s) for s in combinations(firsts, size)]
         # If one column of a set determines another, the set says no more than the first.
         sets = [s for s in sets if not any((s - {i}, i) in found for i in s)]
-        asked = {s: [i for i in varying if i not in s and not answered(s, i)] for s in sets}
-        rows = _estimates(table, [*sets, *(s | {i} for s in sets for i in asked[s])])
-        asked = {s: [i for i in others if rows[s | {i}] <= SLACK * rows[s] + 1] for s, others in asked.items()}
+        asked = {s: [i for i in firsts if i not in s and not answered(s, i)] for s in sets}
+        rows = _estimates(table, [*sets, *(bare(s | {i}) for s in sets for i in asked[s])])
+        asked = {s: [i for i in others if rows[bare(s | {i})] <= SLACK * rows[s] + 1] for s, others in asked.items()}
         asked = {s: others for s, others in asked.items() if others}
         likely = _determined(table, asked, FIRST)
         asked = {s: [i for i in others if (s, i) in likely] for s, others in asked.items()}
-        found |= _determined(table, {s: others for s, others in asked.items() if others})
+        exact = _determined(table, {s: others for s, others in asked.items() if others})
+        found |= {(frozenset(s), k) for by, i in exact for s in product(*[alike[b] for b in by]) for k in alike[i]}
     named = [("+".join(columns[k] for k in sorted(by)), columns[i]) for by, i in sorted(found, key=lambda x: (sorted(x[0]), x[1]))]
     return df.sparkSession.createDataFrame(named, "determinant string, column_name string")
