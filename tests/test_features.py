@@ -3,11 +3,13 @@ and stages that save, reload and apply to other tables."""
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
 from conftest import csv_frame
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import functions as F
 
 from wideprep.operators import columns as C
@@ -162,6 +164,26 @@ def test_one_hot_preparation_keeps_slot_order(spark):
     assert all(len(r.features) == 6 for r in rows)
 
 
+def test_one_hot_preparation_of_odd_rows(spark, scratch):
+    """Rows without a label or with a NaN are set aside; repeated rows stay."""
+    rows = [(i, i % 2, float(i % 4), float(i + i // 7), None) for i in range(8)] * 2 + [(8, None, 1.0, 1.0, 1), (9, 1, 2.0, math.nan, 1)]
+    df = spark.createDataFrame(rows, "id long, y int, c double, x double, gap int")
+    prepared = PP.preprocess_one_hot(df, "y", "id", max_categories=4, output_path=f"{scratch}/points", stages_name=f"{scratch}/stages")
+    want = [(i, float(i % 2), [*(float(i % 4 == k) for k in range(3)), (i + i // 7) / 8]) for i in range(8) for _ in "ab"]
+    assert sorted((r.id, r.label, [*r.features.toArray()]) for r in prepared.points.collect()) == want
+    assert spark.read.text(prepared.output).count() == 16
+    assert sorted(r.id for r in prepared.set_aside.collect()) == [8, 9]
+    again, _ = PP.score(PP.load_prepared(f"{scratch}/stages"), df, "id")
+    assert sorted((r.id, [*r.features.toArray()]) for r in again.where("id < 8").collect()) == [(i, x) for i, _, x in want]
+
+
+def test_encoder_is_told_the_number_of_categories(spark):
+    """The column holds two of the four categories, yet gets the slots of four."""
+    df = VectorAssembler(inputCols=["c"], outputCol="v").transform(spark.createDataFrame([(0.0,), (1.0,)], "c double"))
+    slots = V.VectorSlots(inputCol="v", slots=[0], outputCols=["k"], categoryCounts=[4]).transform(df)
+    assert OneHotEncoder(inputCols=["k"], outputCols=["e"]).fit(slots).categorySizes == [4]
+
+
 def test_stages_saved_again_without_scaling_load_unscaled(spark, scratch):
     df = spark.range(1, 5).select("id", (F.col("id") % 2).alias("y"), (F.col("id") * 10).alias("v"), F.lit("lot").alias("unused"))
     name = f"{scratch}/stages"
